@@ -33,6 +33,16 @@ def lookup_with_default(df: DataFrame, dim: DataFrame, key: Column, dim_key: str
     return joined.withColumn(alias, F.coalesce(F.col("_lk_val"), F.lit(default))).drop("_lk_key", "_lk_val")
 
 
+def lookup_columns(df: DataFrame, dim: DataFrame, key: Column, dim_key: str, values: dict[str, str],
+                   default: str = "other", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Attach several dictionary columns at once (``{output: dim column}``); misses and NULLs get ``default``."""
+    small = dim.select(F.col(dim_key).alias("_lk_key"), *[F.col(v).alias(f"_lk_{o}") for o, v in values.items()])
+    joined = df.withColumn("_lk_key", key).join(broadcast_if_small(small, max_rows), "_lk_key", "left")
+    for out in values:
+        joined = joined.withColumn(out, F.coalesce(F.col(f"_lk_{out}"), F.lit(default))).drop(f"_lk_{out}")
+    return joined.drop("_lk_key")
+
+
 def number_rows(df: DataFrame, partition: list, order: list, name: str = "rn") -> DataFrame:
     """Number rows from 1 inside each partition in the given order."""
     w = Window.partitionBy(*partition).orderBy(*order)

@@ -87,13 +87,13 @@ def snapshot_history(initial: DataFrame, device_day_keys: DataFrame, days: list[
                   .agg(F.array_sort(F.collect_set("day")).alias("_days")))
     init = initial.select("imei", F.col("actiondate").alias("_a0"), F.col("newdate").alias("_n0"),
                           F.lit(True).alias("_known"))
-    devices = init.join(per_device, "imei", "full")
-    known = F.coalesce(F.col("_known"), F.lit(False))
-    entry = F.when(known, F.lit(days[0])).otherwise(F.col("_days")[0])
+    devices = init.join(per_device, "imei", "full") \
+        .withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
+    devices = devices.withColumn("_entry", F.when(F.col("_known"), F.lit(days[0])).otherwise(F.col("_days")[0]))
     all_days = F.array(*[F.lit(d) for d in days])
     exploded = devices.select(
-        "imei", "_a0", "_n0", "_days", known.alias("_known"),
-        F.explode(F.filter(all_days, lambda d: d >= entry)).alias("dt"),
+        "imei", "_a0", "_n0", "_days", "_known",
+        F.explode(F.filter(all_days, lambda d: d >= F.col("_entry"))).alias("dt"),
     )
     last_active = F.array_max(F.filter(F.coalesce("_days", F.array().cast("array<string>")),
                                        lambda x: x <= F.col("dt")))
