@@ -106,3 +106,55 @@ def create_view(spark: SparkSession, name: str, query: str, comments: dict[str,
     cols = ", ".join(f"`{c}` COMMENT '{text}'" for c, text in comments.items())
     spark.sql(f"CREATE VIEW {name} ({cols}) COMMENT '{comment}' AS {query}")
     return spark.table(name)
+
+
+def load_partition_files(spark: SparkSession, table: str, rows: DataFrame, spec: str, overwrite: bool) -> None:
+    """Append rows read from files to one named partition, or replace that partition (``spec`` like ``dt = 1``).
+
+    The files are read in place; nothing is moved or deleted.
+    """
+    view = f"partition_load_{uuid.uuid4().hex[:10]}"
+    rows.createOrReplaceTempView(view)
+    part_cols = {p.split("=")[0].strip() for p in spec.split(",")}
+    cols = ", ".join(f"`{c}`" for c in spark.table(table).columns if c not in part_cols)
+    verb = "OVERWRITE TABLE" if overwrite else "INTO"
+    spark.sql(f"INSERT {verb} {table} PARTITION ({spec}) SELECT {cols} FROM {view}")
+    spark.catalog.dropTempView(view)
+
+
+def rename_table(spark: SparkSession, old: str, new: str) -> None:
+    spark.sql(f"ALTER TABLE {old} RENAME TO {new}")
+
+
+def relocate_table(spark: SparkSession, table: str, new_location: str) -> None:
+    """Copy the table's rows to ``new_location`` and point the table there; the old files stay."""
+    spark.table(table).write.mode("errorifexists").parquet(new_location)
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
+def drop_table(spark: SparkSession, table: str) -> None:
+    """Drop the table; an external table's data files are kept."""
+    spark.sql(f"DROP TABLE {table}")
+
+
+def update_by_key(spark: SparkSession, table: str, updates: DataFrame, keys: list[str], measures: list[str],
+                  root: str) -> DataFrame:
+    """Overwrite ``measures`` on rows whose ``keys`` match an update (NULL values too); others unchanged.
+
+    Updates with no target row are not added. The result is a new table version.
+    """
+    current = spark.table(table)
+    upd = updates.select(*keys, *[F.col(m).alias(f"_new_{m}") for m in measures], F.lit(True).alias("_hit"))
+    joined = current.join(upd, keys, "left")
+    out = joined.select(*[
+        (F.when(F.col("_hit"), F.col(f"_new_{c}")).otherwise(F.col(c)) if c in measures else F.col(c)).alias(c)
+        for c in current.columns])
+    return switch_to_new_version(spark, table, out, root)
+
+
+def accumulate_counters(spark: SparkSession, table: str, deltas: DataFrame, key: str, value: str, root: str) -> DataFrame:
+    """Add ``(key, delta)`` pairs to the stored counters; a key absent on either side counts 0."""
+    current = spark.table(table).select(key, value)
+    merged = current.unionByName(deltas.select(key, value)).groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
+    return switch_to_new_version(spark, table, merged, root)
