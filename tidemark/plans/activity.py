@@ -331,3 +331,66 @@ def category_prefix_codes(spark: SparkSession, base: str) -> DataFrame:
 CATEGORY_PREFIX_CODES_SQL = """
 SELECT DISTINCT upper(substr(cate1, 1, 3)) AS code FROM app_logs WHERE cate1 IS NOT NULL
 """
+
+
+# ---------------------------------------------------------------- repeatable samples
+
+def sample_device_bucket(spark: SparkSession, base: str, n: int = 32, x: int = 3) -> DataFrame:
+    """Rows whose device falls in hash bucket ``x`` of ``n`` (standard Murmur3 of the UTF-8 id, seed 42)."""
+    from tidemark.functions.hashing import murmur3_bucket
+
+    logs = app_logs(spark, base).where(F.col("imei").isNotNull()).select("imei", "uploadtime", "actiontype", "dt")
+    return logs.where(murmur3_bucket("imei", n) == x)
+
+
+# ---------------------------------------------------------------- engagement
+
+ENGAGEMENT_THRESHOLD = 3
+
+
+def engagement_report(spark: SparkSession, base: str, threshold: int = ENGAGEMENT_THRESHOLD) -> DataFrame:
+    """Per day and action: participants, participation and completion rates, retention, heavy users, amounts.
+
+    * action: ``actiontype`` trimmed and lower-cased; rows without a device or action are left out.
+    * participants: distinct devices with the action that day; participation_rate = participants / devices
+      active that day with any action.
+    * completed / completion_rate: participants who also paid that day.
+    * retained / retention_rate: the previous day's participants in the action active again (any action) today.
+    * threshold_users: participants with at least ``threshold`` rows of the action that day.
+    * amount_total: pay amounts (``p4`` read as a number) of the action's rows.
+
+    Everything is computed from one (day, device, action) aggregate, so the raw
+    log is shuffled once and the hot device contributes one row per day and action.
+    """
+    logs = app_logs(spark, base)
+    action = F.lower(F.trim("actiontype"))
+    per = (logs.where(F.col("imei").isNotNull() & action.isNotNull() & (action != ""))
+           .select(day_of_key("dt").alias("day"), "imei", action.alias("action"),
+                   F.when(action == "pay", F.trim("p4").try_cast("double")).alias("amount"))
+           .groupBy("day", "imei", "action").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
+           ).checkpoint(eager=False)
+    device_days = per.select("day", "imei").distinct()
+    active = device_days.groupBy("day").agg(F.count("*").alias("active_devices"))
+    paid = per.where(F.col("action") == "pay").select("day", "imei", F.lit(True).alias("paid"))
+    back = device_days.select(F.date_sub("day", 1).alias("day"), "imei", F.lit(True).alias("returned"))
+    flagged = per.join(paid, ["day", "imei"], "left").join(back, ["day", "imei"], "left")
+    by_action = flagged.groupBy("day", "action").agg(
+        F.count("*").alias("participants"),
+        F.count_if(F.col("paid")).alias("completed"),
+        F.count_if(F.col("n") >= threshold).alias("threshold_users"),
+        F.sum("amount").alias("amount_total"),
+        F.count_if(F.col("returned")).alias("_returned_next"),
+    )
+    previous = by_action.select(F.date_add("day", 1).alias("day"), "action",
+                                F.col("participants").alias("_prev_participants"),
+                                F.col("_returned_next").alias("retained"))
+    out = by_action.join(active, "day").join(previous, ["day", "action"], "left")
+
+    def rate(num, den):
+        return F.when(F.col(den) > 0, F.col(num) / F.col(den))
+
+    return out.select(
+        "day", "action", "participants", "active_devices", rate("participants", "active_devices").alias("participation_rate"),
+        "completed", rate("completed", "participants").alias("completion_rate"),
+        F.coalesce("retained", F.lit(0)).alias("retained"), rate("retained", "_prev_participants").alias("retention_rate"),
+        "threshold_users", "amount_total")
