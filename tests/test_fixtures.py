@@ -129,8 +129,7 @@ def test_murmur3_matches_spark_for_whole_words(spark):
 def test_sample_bucket_is_repeatable_and_exact(spark, data_dir):
     base = os.path.join(data_dir, "sf0.01")
     first = activity.sample_device_bucket(spark, base).collect()
-    assert first == activity.sample_device_bucket(spark, base).collect() or sorted(first) == sorted(
-        activity.sample_device_bucket(spark, base).collect())
+    assert sorted(first) == sorted(activity.sample_device_bucket(spark, base).collect())
     logs = pd.read_parquet(os.path.join(base, "app_logs.parquet"), columns=["imei"]).dropna()
     expected = int(((murmur3_32(logs["imei"].astype(object), 42).astype("int64") % 32) == 3).sum())
     assert len(first) == expected

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidemark.session import cut_lineage
+
 # Largest dictionary, in rows, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 1_000_000
 
@@ -66,7 +68,7 @@ def ordered_positions(df: DataFrame, order: list, name: str = "pos") -> DataFram
     final numbering see the same partitions; positions are then partition offset
     plus index inside the partition, with no single-task window.
     """
-    sorted_rows = df.orderBy(*order).checkpoint(eager=True)
+    sorted_rows = cut_lineage(df.orderBy(*order))
     mid = F.monotonically_increasing_id()
     counts = (sorted_rows.select(F.shiftright(mid, 33).alias("p"))
               .groupBy("p").count().orderBy("p").collect())

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_of_key
+from tidemark.session import cut_lineage
 
 RETENTION_COLUMNS = [
     "stat_date", "active_users", "new_users", "retained_active", "retained_new",
@@ -38,12 +39,12 @@ def daily_retention(device_days: DataFrame) -> DataFrame:
     )
     back_one = F.col("prev_day") == F.date_sub("day", 1)
     # One row per day: checkpointed so the join with the previous day reuses it instead of recomputing.
-    per_day = flagged.groupBy("day").agg(
+    per_day = cut_lineage(flagged.groupBy("day").agg(
         F.count("*").alias("active_users"),
         F.count_if(F.col("first_day") == F.col("day")).alias("new_users"),
         F.count_if(back_one).alias("retained_active"),
         F.count_if(back_one & (F.col("first_day") == F.col("prev_day"))).alias("retained_new"),
-    ).checkpoint(eager=True)
+    ))
     previous = per_day.select(
         F.date_add("day", 1).alias("day"),
         F.col("active_users").alias("prev_active"),

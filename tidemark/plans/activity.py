@@ -12,7 +12,7 @@ from tidemark.functions.text import prefix_code
 from tidemark.operators.metrics import mean_excluding_max
 from tidemark.operators.relational import number_rows, ordered_positions, top_n_per_group
 from tidemark.operators.retention import RETENTION_COLUMNS, active_device_days, daily_retention
-from tidemark.session import scratch_path, use_utc
+from tidemark.session import cut_lineage, scratch_path, use_utc
 from tidemark.sources.tables import read_table
 from pyspark.sql import types as T
 
@@ -368,7 +368,8 @@ def engagement_report(spark: SparkSession, base: str, threshold: int = ENGAGEMEN
            .select(day_of_key("dt").alias("day"), "imei", action.alias("action"),
                    F.when(action == "pay", F.trim("p4").try_cast("double")).alias("amount"))
            .groupBy("day", "imei", "action").agg(F.count("*").alias("n"), F.sum("amount").alias("amount"))
-           ).checkpoint(eager=False)
+           )
+    per = cut_lineage(per)
     device_days = per.select("day", "imei").distinct()
     active = device_days.groupBy("day").agg(F.count("*").alias("active_devices"))
     paid = per.where(F.col("action") == "pay").select("day", "imei", F.lit(True).alias("paid"))

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.dates import day_of_key, epoch_millis_of_day, shift_day_key, week_start
 from tidemark.operators.retention import roll_snapshot, snapshot_history
-from tidemark.session import scratch_path, use_utc
+from tidemark.session import cut_lineage, scratch_path, use_utc
 from tidemark.sources.tables import read_table
 
 SNAPSHOT_SCHEMA = T.StructType([
@@ -133,7 +133,7 @@ def roll_day(spark: SparkSession, table_path: str, logs: DataFrame, day_key: str
     """Roll the stored snapshot to ``day_key`` and write that one partition; re-running gives the same rows."""
     previous = latest_snapshot_before(read_snapshot(spark, table_path), day_key)
     active = activity_day_keys(logs).where(F.col("day") == day_key).select("imei")
-    rolled = roll_snapshot(previous, active, day_key).checkpoint(eager=True)
+    rolled = cut_lineage(roll_snapshot(previous, active, day_key))
     write_snapshot_days(rolled, table_path)
     return read_snapshot(spark, table_path).where(F.col("dt") == day_key)
 
@@ -165,8 +165,8 @@ def chain_snapshots(spark: SparkSession, table_path: str, logs: DataFrame, days:
     """Write one snapshot partition for every day in ``days`` in a single pass; return the last one."""
     days = sorted(days)
     # Checkpointed so the write below does not overwrite a path its own input still reads.
-    initial = latest_snapshot_before(read_snapshot(spark, table_path), days[0]) \
-        .select("imei", "actiondate", "newdate").checkpoint(eager=True)
+    initial = cut_lineage(latest_snapshot_before(read_snapshot(spark, table_path), days[0])
+                          .select("imei", "actiondate", "newdate"))
     history = snapshot_history(initial, activity_day_keys(logs), days)
     write_snapshot_days(history, table_path)
     return read_snapshot(spark, table_path).where(F.col("dt") == days[-1])

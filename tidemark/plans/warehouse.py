@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.utils import AnalysisException
 
 from tidemark.sinks import files
 from tidemark.sources import delimited
@@ -200,8 +201,9 @@ def write_save_modes(spark: SparkSession, base: str) -> DataFrame:
         rows.append((step, mode, spark.read.parquet(target).count()))
     try:
         files.write_with_mode(channels, target, "errorifexists")
-    except Exception:
-        pass
+    except AnalysisException:
+        if spark.read.parquet(target).count() != rows[-1][2]:
+            raise RuntimeError("a refused write changed the target")
     else:
         raise RuntimeError("error-if-exists wrote over an existing target")
     schema = "step int, mode string, row_count bigint"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -33,19 +33,28 @@ def use_utc(spark: SparkSession) -> None:
 
 
 def scratch_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names in ``spark.checkpoint.dir``.
+    """The shared folder jobs write staged files, tables and checkpoints into.
 
-    Jobs that cut lineage or stage tables write below it, so every executor
-    sees the same files. It must be set by whoever builds the session.
+    This is ``spark.checkpoint.dir`` as the cluster names it. When the session
+    has none, a folder below the warehouse directory (where the session keeps
+    its tables, so every executor reaches it) is used and registered as the
+    checkpoint directory.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir")
+        root = f"{warehouse.rstrip('/')}/_tidemark_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
+    elif not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def ensure_checkpoints(spark: SparkSession) -> None:
+    """Make ``DataFrame.checkpoint`` usable: it writes below :func:`scratch_root`."""
+    scratch_root(spark)
+
+
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A fresh folder below the scratch root, unique to this call."""
     return f"{scratch_root(spark)}/tidemark/{label}-{uuid.uuid4().hex[:12]}"
@@ -54,3 +63,13 @@ def scratch_path(spark: SparkSession, label: str) -> str:
 def fresh_name(label: str) -> str:
     """A table name unique to this call."""
     return f"{label}_{uuid.uuid4().hex[:12]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from those files.
+
+    Survives executor loss (unlike a local checkpoint) and lets later steps
+    overwrite the paths ``df`` was read from.
+    """
+    ensure_checkpoints(df.sparkSession)
+    return df.checkpoint(eager=True)
