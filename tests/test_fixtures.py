@@ -197,3 +197,18 @@ def test_engagement_report_small_case(spark, tmp_path):
     assert (view.participants, view.active_devices, view.completed, view.threshold_users) == (2, 2, 1, 1)
     assert view.completion_rate == 0.5 and got[(1, "pay")].amount_total == 2.5
     assert got[(2, "click")].retained == 0
+
+
+def test_spread_numbering_splits_a_hot_group(spark):
+    rows = [("hot", i % 97, i) for i in range(3000)] + [("cold", 5, 1), ("cold", 5, 2), ("other", 1, 1)]
+    df = spark.createDataFrame(rows, "k string, v int, tie int").repartition(6)
+    out = relational.number_rows_spread(df, ["k"], [F.col("v").asc(), F.col("tie").asc()])
+    got = out.groupBy("k").agg(F.min("rn").alias("lo"), F.max("rn").alias("hi"), F.count("*").alias("n"),
+                               F.count_distinct("rn").alias("d")).collect()
+    assert {r.k: (r.lo, r.hi, r.n, r.d) for r in got} == {"hot": (1, 3000, 3000, 3000), "cold": (1, 2, 2, 2),
+                                                       "other": (1, 1, 1, 1)}
+    first = out.where("k = 'hot' AND rn = 1").first()
+    assert (first.v, first.tie) == (0, 0)
+    ordered = [r.tie for r in out.where("k = 'hot'").orderBy("rn").collect()]
+    expected = [t for _, t in sorted((t % 97, t) for t in range(3000))]
+    assert ordered == expected

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_of_key
-from tidemark.session import cut_lineage
 
 RETENTION_COLUMNS = [
     "stat_date", "active_users", "new_users", "retained_active", "retained_new",
@@ -16,43 +15,48 @@ RETENTION_COLUMNS = [
 
 def active_device_days(logs: DataFrame, activity: str = "view", device: str = "imei",
                        action: str = "actiontype", day_key: str = "dt") -> DataFrame:
-    """Distinct (day, device) pairs of activity rows; the action must equal ``activity`` exactly."""
+    """(day, device) of activity rows, repeats included; the action must equal ``activity`` exactly."""
     return (logs.where((F.col(action) == activity) & F.col(device).isNotNull())
-            .select(day_of_key(day_key).alias("day"), F.col(device).alias("device"))
-            .distinct())
+            .select(day_of_key(day_key).alias("day"), F.col(device).alias("device")))
 
 
 def daily_retention(device_days: DataFrame) -> DataFrame:
     """Per day with activity: active and new devices and the share of yesterday's that returned.
 
-    ``device_days`` holds distinct (day, device). One window over each device's
-    own days (at most one row per calendar day, so a busy device stays small)
-    gives its first day and its previous active day; everything after that is a
-    per-day count. Rates belong to the day of return and are NULL when the
-    previous calendar day had no active (or no new) devices.
+    ``device_days`` holds (day, device) pairs; repeats do not matter. Each device
+    keeps the sorted set of its active days (one shuffle, partially aggregated,
+    at most one entry per calendar day, so a busy device stays small). From that
+    array every active day knows whether it is the device's first, and whether
+    the device was active, and new, the day before. Each day then counts twice
+    in one aggregation: for itself, and as yesterday's population of the next
+    day, so no self-join is needed. Rates belong to the day of return and are
+    NULL when the previous calendar day had no active (or no new) devices.
     """
-    w = Window.partitionBy("device").orderBy("day")
-    flagged = device_days.select(
-        "day",
-        F.min("day").over(w).alias("first_day"),
-        F.lag("day").over(w).alias("prev_day"),
-    )
-    back_one = F.col("prev_day") == F.date_sub("day", 1)
-    # One row per day: checkpointed so the join with the previous day reuses it instead of recomputing.
-    per_day = cut_lineage(flagged.groupBy("day").agg(
-        F.count("*").alias("active_users"),
-        F.count_if(F.col("first_day") == F.col("day")).alias("new_users"),
-        F.count_if(back_one).alias("retained_active"),
-        F.count_if(back_one & (F.col("first_day") == F.col("prev_day"))).alias("retained_new"),
-    ))
-    previous = per_day.select(
-        F.date_add("day", 1).alias("day"),
-        F.col("active_users").alias("prev_active"),
-        F.col("new_users").alias("prev_new"),
-    )
-    joined = per_day.join(previous, "day", "left")
-    return joined.select(
-        F.col("day").alias("stat_date"),
+    per_device = device_days.groupBy("device").agg(F.array_sort(F.collect_set("day")).alias("days"))
+
+    def day_rows(d, i):
+        is_new = i == 0
+        back = F.coalesce(F.get(F.col("days"), i - 1) == F.date_sub(d, 1), F.lit(False))
+        back_new = back & (i == 1)
+        return F.array(
+            F.struct(d.alias("d"), F.lit(True).alias("own"), is_new.alias("is_new"), back.alias("back"),
+                     back_new.alias("back_new")),
+            F.struct(F.date_add(d, 1).alias("d"), F.lit(False).alias("own"), is_new.alias("is_new"),
+                     back.alias("back"), back_new.alias("back_new")),
+        )
+
+    both = per_device.select(F.explode(F.flatten(F.transform("days", day_rows))).alias("r")).select("r.*")
+    own = F.col("own")
+    per_day = both.groupBy("d").agg(
+        F.count_if(own).alias("active_users"),
+        F.count_if(own & F.col("is_new")).alias("new_users"),
+        F.count_if(own & F.col("back")).alias("retained_active"),
+        F.count_if(own & F.col("back_new")).alias("retained_new"),
+        F.count_if(~own).alias("prev_active"),
+        F.count_if(~own & F.col("is_new")).alias("prev_new"),
+    ).where(F.col("active_users") > 0)
+    return per_day.select(
+        F.col("d").alias("stat_date"),
         "active_users", "new_users", "retained_active", "retained_new",
         F.when(F.col("prev_active") > 0, F.col("retained_active") / F.col("prev_active")).alias("active_retention"),
         F.when(F.col("prev_new") > 0, F.col("retained_new") / F.col("prev_new")).alias("new_retention"),
@@ -79,8 +83,8 @@ def roll_snapshot(previous: DataFrame, active_devices: DataFrame, day_key: str)
 def snapshot_history(initial: DataFrame, device_day_keys: DataFrame, days: list[str]) -> DataFrame:
     """Every day's snapshot in one pass, equal to rolling ``initial`` day by day over ``days``.
 
-    ``device_day_keys`` holds distinct (imei, day) activity pairs as ``yyyyMMdd``
-    text. Each device keeps the sorted set of its active days (bounded by the
+    ``device_day_keys`` holds (imei, day) activity pairs as ``yyyyMMdd`` text;
+    repeats do not matter. Each device keeps the sorted set of its active days (bounded by the
     number of calendar days), enters the history on its first day and, for each
     later day D, its last active day up to D is read from that set.
     """

@@ -10,7 +10,7 @@ from tidemark.functions.dates import day_of_key, month_end, month_start, week_en
 from tidemark.functions.jsonio import parse_object, is_object_text
 from tidemark.functions.text import prefix_code
 from tidemark.operators.metrics import mean_excluding_max
-from tidemark.operators.relational import number_rows, ordered_positions, top_n_per_group
+from tidemark.operators.relational import number_rows, number_rows_spread, ordered_positions, top_n_per_group
 from tidemark.operators.retention import RETENTION_COLUMNS, active_device_days, daily_retention
 from tidemark.session import cut_lineage, scratch_path, use_utc
 from tidemark.sources.tables import read_table
@@ -62,7 +62,7 @@ def backfill_retention(spark: SparkSession, logs: DataFrame, begin: str, end: st
     """
     days = retention_of_logs(logs).where(
         (F.col("stat_date") >= F.lit(begin).cast("date")) & (F.col("stat_date") < F.lit(end).cast("date")))
-    (days.repartition("stat_date").write.mode("overwrite")
+    (days.hint("rebalance", "stat_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("stat_date").parquet(metrics_path))
     schema = T.StructType([
         T.StructField("active_users", T.LongType()), T.StructField("new_users", T.LongType()),
@@ -103,11 +103,11 @@ def _upload():
 
 
 def number_events_per_device(spark: SparkSession, base: str) -> DataFrame:
-    """Number each device's rows from 1 in upload-time order."""
+    """Number each device's rows from 1 in upload-time order; a busy device is spread over several tasks."""
     logs = app_logs(spark, base).where(F.col("imei").isNotNull())
     order = [_upload().asc_nulls_last(), F.col("timestamp").asc_nulls_first(), F.col("actiontype").asc_nulls_first(),
              F.col("pagetype").asc_nulls_first(), F.col("uploadtime").asc_nulls_first()]
-    out = number_rows(logs, ["imei"], order)
+    out = number_rows_spread(logs.select("imei", "uploadtime", "timestamp", "actiontype", "pagetype"), ["imei"], order)
     return out.select("imei", "uploadtime", "timestamp", "actiontype", "pagetype", F.col("rn").cast("int"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_of_key
-from tidemark.operators.metrics import grouping_sets_agg, hierarchy_sets, sorted_set
+from tidemark.operators.metrics import hierarchy_sets, sorted_set, subtotal_pv_uv
 from tidemark.session import use_utc
 from tidemark.sources.tables import read_table
 
@@ -27,8 +27,8 @@ def web_click_report(spark: SparkSession, base: str) -> DataFrame:
         day_of_key("statdate").alias("day"), _visitor().alias("visitor"),
         *[F.coalesce(F.col(c), F.lit("other")).alias(c) for c in ["catepath1", "catepath2", "platform"]])
     dims = ["catepath1", "catepath2", "platform"]
-    out = grouping_sets_agg(clicks, dims, hierarchy_sets(["catepath1", "catepath2"], ["platform"]),
-                            [F.count("*").alias("pv"), F.count_distinct("visitor").alias("uv")], keep=["day"])
+    out = subtotal_pv_uv(clicks, dims, hierarchy_sets(["catepath1", "catepath2"], ["platform"]), "visitor",
+                         keep=["day"])
     return out.select("day", *dims, "grouping_id", "pv", "uv")
 
 

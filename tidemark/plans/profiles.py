@@ -42,7 +42,7 @@ def load_yearly(spark: SparkSession, rows: DataFrame, root: str, run_day: str) -
     run days stay. Each year folder is registered as table ``<prefix>_<year>``
     by the caller when catalog names are wanted.
     """
-    (rows.repartition("year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (rows.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "run_day").parquet(root))
     stored = spark.read.schema(PROFILE_SCHEMA).parquet(root)
     return stored.where(F.col("run_day") == F.to_date(F.lit(run_day), "yyyyMMdd")).select(*PROFILE_COLUMNS)

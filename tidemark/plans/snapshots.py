@@ -106,10 +106,11 @@ FROM user_snapshot
 
 # ---------------------------------------------------------------- rolling the snapshot forward
 
-def activity_day_keys(logs: DataFrame, activity: str = "view") -> DataFrame:
-    """Distinct (imei, day) of activity rows, the day as ``yyyyMMdd`` text."""
-    return logs.where((F.col("actiontype") == activity) & F.col("imei").isNotNull()) \
-        .select("imei", F.col("dt").cast("string").alias("day")).distinct()
+def activity_day_keys(logs: DataFrame, activity: str = "view", distinct: bool = True) -> DataFrame:
+    """(imei, day) of activity rows, the day as ``yyyyMMdd`` text; distinct unless the caller de-duplicates."""
+    pairs = logs.where((F.col("actiontype") == activity) & F.col("imei").isNotNull()) \
+        .select("imei", F.col("dt").cast("string").alias("day"))
+    return pairs.distinct() if distinct else pairs
 
 
 def latest_snapshot_before(snapshot: DataFrame, day_key: str) -> DataFrame:
@@ -121,7 +122,7 @@ def latest_snapshot_before(snapshot: DataFrame, day_key: str) -> DataFrame:
 
 def write_snapshot_days(df: DataFrame, table_path: str) -> None:
     """Replace the snapshot partitions present in ``df``; other days are left as they are."""
-    (df.repartition("dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (df.hint("rebalance", "dt").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("dt").parquet(table_path))
 
 
@@ -167,7 +168,7 @@ def chain_snapshots(spark: SparkSession, table_path: str, logs: DataFrame, days:
     # Checkpointed so the write below does not overwrite a path its own input still reads.
     initial = cut_lineage(latest_snapshot_before(read_snapshot(spark, table_path), days[0])
                           .select("imei", "actiondate", "newdate"))
-    history = snapshot_history(initial, activity_day_keys(logs), days)
+    history = snapshot_history(initial, activity_day_keys(logs, distinct=False), days)
     write_snapshot_days(history, table_path)
     return read_snapshot(spark, table_path).where(F.col("dt") == days[-1])
 
