@@ -72,7 +72,8 @@ FULL JOIN (SELECT DISTINCT imei FROM app_logs WHERE dt = 20250301 AND imei IS NO
 def dormant_snapshot_users(spark: SparkSession, base: str) -> DataFrame:
     """Snapshot users with no row at all in the app log (left anti join)."""
     snap = _read(spark, base, "user_snapshot").select("imei", "actiondate", "newdate")
-    seen = _read(spark, base, "app_logs").select("imei").where(F.col("imei").isNotNull())
+    # De-duplicated first, so a busy device is one row before the anti join's shuffle.
+    seen = _read(spark, base, "app_logs").select("imei").where(F.col("imei").isNotNull()).distinct()
     return snap.join(seen, "imei", "left_anti")
 
 
