@@ -136,6 +136,7 @@ def test_sample_bucket_is_repeatable_and_exact(spark, data_dir):
 
 
 def test_ingest_json_feed_keeps_repeats_and_sets_bad_lines_aside(spark):
+    # Made-up feed lines for the test: repeats, single quotes, padding, a missing day, a cut-off line.
     lines = spark.createDataFrame([
         ('{"dt":20250301,"key":"k1","value":"v1"}', "a"), ('{"dt":20250301,"key":"k1","value":"v1"}', "a"),
         ("{'dt':'20250302','key':'k2','value':5,'meaning':'m','extra':{'x':1}}", "b"),
@@ -212,3 +213,16 @@ def test_spread_numbering_splits_a_hot_group(spark):
     ordered = [r.tie for r in out.where("k = 'hot'").orderBy("rn").collect()]
     expected = [t for _, t in sorted((t % 97, t) for t in range(3000))]
     assert ordered == expected
+
+
+def test_yearly_tables_are_named_by_year_and_rerun_keeps_one_copy(spark, data_dir):
+    from tidemark.plans import profiles
+    base = os.path.join(data_dir, "sf0.01")
+    rows = profiles.cleanse_profiles(spark.read.parquet(f"{base}/profile_export.parquet"), "20250301")
+    root = scratch_path(spark, "yearly_test")
+    first = profiles.load_yearly(spark, rows, root, "20250301", prefix="profiles_test").count()
+    again = profiles.load_yearly(spark, rows, root, "20250301", prefix="profiles_test").count()
+    assert first == again == rows.count()
+    years = [r.year for r in rows.select("year").distinct().collect()]
+    total = sum(spark.table(f"profiles_test_{y}").count() for y in years)
+    assert total == first

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.cleanse import bound_length, clean_time, coerce_number
 from tidemark.functions.text import explode_chars
-from tidemark.session import scratch_path, use_utc
+from tidemark.session import fresh_name, scratch_path, use_utc
 from tidemark.sources.tables import read_table
 
 PROFILE_COLUMNS = ["run_day", "id", "create_time", "nick", "level", "score", "year"]
@@ -34,17 +34,24 @@ def cleanse_profiles(profiles: DataFrame, run_day: str, nick_limit: int = 64) ->
     )
 
 
-def load_yearly(spark: SparkSession, rows: DataFrame, root: str, run_day: str) -> DataFrame:
-    """Route rows to one folder per year and replace the run day in each; return that run day.
+def load_yearly(spark: SparkSession, rows: DataFrame, root: str, run_day: str, prefix: str | None = None) -> DataFrame:
+    """Route rows to one table per year and replace the run day in each; return that run day.
 
     One write covers every year. Dynamic partition overwrite replaces only the
     (year, run_day) partitions present, so a re-run leaves one copy and other
-    run days stay. Each year folder is registered as table ``<prefix>_<year>``
-    by the caller when catalog names are wanted.
+    run days stay. With ``prefix``, each year folder is registered as the
+    catalog table ``<prefix>_<year>``, partitioned by run day.
     """
     (rows.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "run_day").parquet(root))
     stored = spark.read.schema(PROFILE_SCHEMA).parquet(root)
+    if prefix:
+        for (year,) in stored.select("year").distinct().collect():
+            table = f"{prefix}_{year}"
+            spark.sql(f"CREATE TABLE IF NOT EXISTS {table} (id BIGINT, create_time TIMESTAMP, nick STRING, "
+                      f"level INT, score BIGINT, run_day DATE) USING parquet PARTITIONED BY (run_day) "
+                      f"LOCATION '{root}/year={year}'")
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return stored.where(F.col("run_day") == F.to_date(F.lit(run_day), "yyyyMMdd")).select(*PROFILE_COLUMNS)
 
 
@@ -52,7 +59,7 @@ def cleanse_and_load_profiles(spark: SparkSession, base: str, run_day: str = "20
     """Cleanse the member export and load it into yearly tables for the run day."""
     use_utc(spark)
     rows = cleanse_profiles(read_table(spark, base, "profile_export"), run_day)
-    return load_yearly(spark, rows, scratch_path(spark, "profiles_by_year"), run_day)
+    return load_yearly(spark, rows, scratch_path(spark, "profiles_by_year"), run_day, prefix=fresh_name("profiles"))
 
 
 def _num_sql(c: str, t: str) -> str:
