@@ -226,3 +226,15 @@ def test_yearly_tables_are_named_by_year_and_rerun_keeps_one_copy(spark, data_di
     years = [r.year for r in rows.select("year").distinct().collect()]
     total = sum(spark.table(f"profiles_test_{y}").count() for y in years)
     assert total == first
+
+
+def test_expanded_levels_grouped_equal_grouping_sets(spark, data_dir):
+    usage_rows = spark.read.parquet(os.path.join(data_dir, "sf0.01", "usage_daily.parquet"))
+    clean = usage.cleaned_usage(usage_rows, "20250315")
+    dims = ["product_id", "p2", "browser"]
+    sets = metrics.hierarchy_sets(["product_id", "p2"], ["browser"])
+    by_sets = metrics.grouping_sets_agg(clean, dims, sets, [F.count("*").alias("n"), F.sum("pv").alias("pv")])
+    by_rows = metrics.expand_levels(clean, dims, sets, keep=["pv"]).groupBy(*dims, "grouping_id").agg(
+        F.count("*").alias("n"), F.sum("pv").alias("pv"))
+    assert sorted(map(tuple, by_sets.collect())) == sorted(
+        map(tuple, by_rows.select(*dims, "grouping_id", "n", "pv").collect()))

@@ -20,8 +20,10 @@ def _messages(spark: SparkSession, base: str, **kw) -> DataFrame:
 
 
 def _run_twice(start) -> None:
-    jobs.run(start())
-    jobs.run(start())
+    for _ in range(2):
+        started = start()
+        for query in started if isinstance(started, list) else [started]:
+            jobs.run(query)
 
 
 def bucket_visitor_sets(spark: SparkSession, base: str) -> DataFrame:
