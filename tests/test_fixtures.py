@@ -238,3 +238,35 @@ def test_expanded_levels_grouped_equal_grouping_sets(spark, data_dir):
         F.count("*").alias("n"), F.sum("pv").alias("pv"))
     assert sorted(map(tuple, by_sets.collect())) == sorted(
         map(tuple, by_rows.select(*dims, "grouping_id", "n", "pv").collect()))
+
+
+def test_ordered_positions_across_many_partitions(spark):
+    df = spark.range(20000).select((F.col("id") * 7919 % 20000).alias("v")).repartition(13)
+    prev = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = relational.ordered_positions(df, [F.col("v").desc()])
+        rows = out.collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", prev)
+    assert [r.pos for r in rows] == list(range(1, 20001))
+    assert [r.v for r in rows] == list(range(19999, -1, -1))
+
+
+@pytest.mark.parametrize("partitions", ["1", "5", "23"])
+def test_results_do_not_depend_on_partition_count(spark, data_dir, partitions):
+    base = os.path.join(data_dir, "sf0.01")
+    prev = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        ret = sorted(map(tuple, activity.daily_retention_report(spark, base).collect()))
+        rep = sorted(map(tuple, usage.dimension_report_rows(
+            spark.read.parquet(f"{base}/usage_daily.parquet").repartition(int(partitions)), "20250315").collect()),
+            key=str)
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", prev)
+    spark.conf.set("spark.sql.shuffle.partitions", "8")
+    assert ret == sorted(map(tuple, activity.daily_retention_report(spark, base).collect()))
+    assert rep == sorted(map(tuple, usage.dimension_report_rows(
+        spark.read.parquet(f"{base}/usage_daily.parquet"), "20250315").collect()), key=str)
+    spark.conf.set("spark.sql.shuffle.partitions", prev)
