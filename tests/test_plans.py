@@ -43,3 +43,15 @@ def test_top_n_uses_group_limit_before_shuffle(spark):
     from tidemark.operators.relational import top_n_per_group
     plan = _plan(top_n_per_group(df, ["g"], [F.col("id").desc()], 3))
     assert "WindowGroupLimit" in plan
+
+
+def test_reading_one_partition_prunes_the_others(spark, data_dir):
+    from tidemark.session import fresh_name, scratch_path
+    from tidemark.warehouse import tables
+    logs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "app_logs.parquet"))
+    name = fresh_name("logs_by_day")
+    tables.load_partitioned(spark, logs, name, ["dt"], scratch_path(spark, name))
+    day = tables.read_partition(spark, name, {"dt": 20250310})
+    plan = _plan(day)
+    assert "PartitionFilters: [isnotnull(dt" in plan and "(dt" in plan and "= 20250310)]" in plan
+    assert day.count() == logs.where("dt = 20250310").count()

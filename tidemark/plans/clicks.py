@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.dates import day_of_key
@@ -16,7 +16,7 @@ def _clicks(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "web_clicks")
 
 
-def _visitor() -> "F.Column":
+def _visitor() -> Column:
     """The cookie, when it is neither NULL nor empty."""
     return F.when(F.col("cookieid") != "", F.col("cookieid"))
 

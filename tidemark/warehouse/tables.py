@@ -158,3 +158,11 @@ def accumulate_counters(spark: SparkSession, table: str, deltas: DataFrame, key:
     current = spark.table(table).select(key, value)
     merged = current.unionByName(deltas.select(key, value)).groupBy(key).agg(F.sum(value).cast("bigint").alias(value))
     return switch_to_new_version(spark, table, merged, root)
+
+
+def read_partition(spark: SparkSession, table: str, spec: dict) -> DataFrame:
+    """Rows of one partition of a catalog table; the equality filters prune the other partitions."""
+    df = spark.table(table)
+    for col, value in spec.items():
+        df = df.where(F.col(col) == F.lit(value))
+    return df
