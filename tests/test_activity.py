@@ -23,6 +23,7 @@ CASES = [
     (A.split_valid_logs, A.SPLIT_VALID_LOGS_SQL),
     (A.trackurl_fields, A.TRACKURL_FIELDS_SQL),
     (A.category_prefix_codes, A.CATEGORY_PREFIX_CODES_SQL),
+    (A.engagement_report, A.ENGAGEMENT_REPORT_SQL),
 ]
 
 

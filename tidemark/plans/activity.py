@@ -395,3 +395,29 @@ def engagement_report(spark: SparkSession, base: str, threshold: int = ENGAGEMEN
         "completed", rate("completed", "participants").alias("completion_rate"),
         F.coalesce("retained", F.lit(0)).alias("retained"), rate("retained", "_prev_participants").alias("retention_rate"),
         "threshold_users", "amount_total")
+
+
+ENGAGEMENT_REPORT_SQL = """
+WITH per AS (
+  SELECT strptime(CAST(dt AS VARCHAR), '%Y%m%d')::DATE AS day, imei, lower(trim(actiontype)) AS action,
+         count(*) AS n,
+         sum(CASE WHEN lower(trim(actiontype)) = 'pay' THEN TRY_CAST(trim(p4) AS DOUBLE) END) AS amount
+  FROM app_logs WHERE imei IS NOT NULL AND actiontype IS NOT NULL AND lower(trim(actiontype)) <> ''
+  GROUP BY 1, 2, 3),
+dd AS (SELECT DISTINCT day, imei FROM per),
+active AS (SELECT day, count(*) AS active_devices FROM dd GROUP BY day),
+paid AS (SELECT DISTINCT day, imei FROM per WHERE action = 'pay'),
+f AS (SELECT per.*, paid.imei IS NOT NULL AS paid, nx.imei IS NOT NULL AS returned
+      FROM per LEFT JOIN paid ON paid.day = per.day AND paid.imei = per.imei
+      LEFT JOIN dd nx ON nx.imei = per.imei AND nx.day = per.day + 1),
+ba AS (SELECT day, action, count(*) AS participants, count(*) FILTER (WHERE paid) AS completed,
+              count(*) FILTER (WHERE n >= 3) AS threshold_users, sum(amount) AS amount_total,
+              count(*) FILTER (WHERE returned) AS returned_next
+       FROM f GROUP BY day, action)
+SELECT b.day, b.action, b.participants, a.active_devices, b.participants / a.active_devices AS participation_rate,
+       b.completed, b.completed / b.participants AS completion_rate,
+       COALESCE(p.returned_next, 0) AS retained,
+       CASE WHEN p.participants > 0 THEN p.returned_next / p.participants END AS retention_rate,
+       b.threshold_users, b.amount_total
+FROM ba b JOIN active a ON a.day = b.day LEFT JOIN ba p ON p.action = b.action AND p.day = b.day - 1
+"""
