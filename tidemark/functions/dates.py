@@ -26,6 +26,16 @@ def shift_day_key(c, days_back: int) -> Column:
     return key_of_day(F.date_sub(day_of_key(c), days_back))
 
 
+def reformat_day(c, in_format: str = DAY_KEY, out_format: str = "yyyy-MM-dd") -> Column:
+    """Day text in ``in_format`` rewritten in ``out_format``; an impossible day gives NULL."""
+    return F.date_format(F.try_to_date(col_of(c).cast("string"), in_format), out_format)
+
+
+def today_key(days_back: int = 0) -> Column:
+    """The session's current day (UTC here) moved back ``days_back`` days, as ``yyyyMMdd`` text."""
+    return key_of_day(F.date_sub(F.current_date(), days_back))
+
+
 def epoch_millis_of_day(c) -> Column:
     """Epoch milliseconds of 00:00 UTC on the day."""
     return F.unix_millis(F.to_timestamp(day_of_key(c)))
