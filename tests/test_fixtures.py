@@ -149,8 +149,9 @@ def test_ingest_json_feed_keeps_repeats_and_sets_bad_lines_aside(spark):
     assert got == [("20250301", "k1", "v1", None), ("20250301", "k1", "v1", None),
                    ("20250302", "k2", "5", "m"), ("20250303", "k3", None, None)]
     assert sorted(r.src for r in spark.read.parquet(f"{root}/q").collect()) == ["d", "e", "f", "g"]
-    again = feeds.ingest_json(spark, lines, f"{root}/t", f"{root}/q2").count()
+    again = feeds.ingest_json(spark, lines, f"{root}/t", f"{root}/q").count()
     assert again == 4
+    assert spark.read.parquet(f"{root}/q").count() == 4
 
 
 def test_snapshot_day_by_day_equals_one_pass(spark, data_dir):
