@@ -117,3 +117,25 @@ def test_index_upsert_keeps_other_ids_and_batches(spark):
     assert per_file <= 1000
     missing = documents.read_index(spark, scratch_path(spark, "none"), T.StructType([T.StructField("status", T.StringType())]))
     assert missing.count() == 0 and missing.columns == ["doc_id", "status"]
+
+
+def test_update_by_key_overwrites_only_matched_measures(spark):
+    target = spark.createDataFrame([(1, "a", 10, 0.5), (2, "b", 20, 0.25), (3, "c", 30, None)],
+                                   "k int, label string, n bigint, rate double")
+    updates = spark.createDataFrame([(2, 99, None), (3, 31, 0.75), (4, 40, 1.0)], "k int, n bigint, rate double")
+    name = fresh_name("report")
+    root = scratch_path(spark, name)
+    tables.create_table_as(target, name, f"{root}/v-initial")
+    out = tables.update_by_key(spark, name, updates, ["k"], ["n", "rate"], root)
+    assert sorted(map(tuple, out.collect())) == [(1, "a", 10, 0.5), (2, "b", 99, None), (3, "c", 31, 0.75)]
+    assert spark.read.parquet(f"{root}/v-initial").count() == 3
+
+
+def test_accumulate_counters_adds_absent_keys_as_zero(spark):
+    current = spark.createDataFrame([("k1", 2), ("k2", 5)], "metric_key string, value bigint")
+    deltas = spark.createDataFrame([("k2", 1), ("k3", 4)], "metric_key string, value bigint")
+    name = fresh_name("counters")
+    root = scratch_path(spark, name)
+    tables.create_table_as(current, name, f"{root}/v-initial")
+    out = tables.accumulate_counters(spark, name, deltas, "metric_key", "value", root)
+    assert sorted(map(tuple, out.collect())) == [("k1", 2), ("k2", 6), ("k3", 4)]
