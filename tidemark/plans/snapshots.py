@@ -165,13 +165,19 @@ FROM prev FULL JOIN act ON prev.imei = act.imei
 
 def chain_snapshots(spark: SparkSession, table_path: str, logs: DataFrame, days: list[str]) -> DataFrame:
     """Write one snapshot partition for every day in ``days`` in a single pass; return the last one."""
+    days = write_snapshot_chain(spark, table_path, logs, days)
+    return read_snapshot(spark, table_path).where(F.col("dt") == days[-1])
+
+
+def write_snapshot_chain(spark: SparkSession, table_path: str, logs: DataFrame, days: list[str]) -> list[str]:
+    """Write the snapshot partition of every day in ``days`` (one job); return the days in order."""
     days = sorted(days)
     # Checkpointed so the write below does not overwrite a path its own input still reads.
     initial = cut_lineage(latest_snapshot_before(read_snapshot(spark, table_path), days[0])
                           .select("imei", "actiondate", "newdate"))
     history = snapshot_history(initial, activity_day_keys(logs, distinct=False), days)
     write_snapshot_days(history, table_path)
-    return read_snapshot(spark, table_path).where(F.col("dt") == days[-1])
+    return days
 
 
 def user_snapshot_chain(spark: SparkSession, base: str) -> DataFrame:
@@ -193,3 +199,37 @@ SELECT COALESCE(s.imei, a.imei) AS imei, COALESCE(a.last_d, s.actiondate) AS act
        (SELECT CAST(max(dt) AS VARCHAR) FROM app_logs) AS dt
 FROM s FULL JOIN a ON s.imei = a.imei
 """
+
+
+def snapshot_daily_counts(spark: SparkSession, base: str) -> DataFrame:
+    """Per upload day: devices known so far, active that day and first seen that day.
+
+    Read back from the snapshot partitions that the one-pass chain writes.
+    """
+    logs = _read(spark, base, "app_logs")
+    table_path = scratch_path(spark, "user_snapshot")
+    write_snapshot_days(_read(spark, base, "user_snapshot"), table_path)
+    days = [str(r["dt"]) for r in logs.select("dt").distinct().collect()]
+    write_snapshot_chain(spark, table_path, logs, days)
+    history = read_snapshot(spark, table_path).where(F.col("dt").isin(days))
+    return history.groupBy("dt").agg(
+        F.count("*").alias("devices"),
+        F.count_if(F.col("actiondate") == F.col("dt")).alias("active_devices"),
+        F.count_if(F.col("newdate") == F.col("dt")).alias("new_devices"))
+
+
+SNAPSHOT_DAILY_COUNTS_SQL = """
+WITH days AS (SELECT DISTINCT CAST(dt AS VARCHAR) AS d FROM app_logs),
+act AS (SELECT DISTINCT imei, CAST(dt AS VARCHAR) AS d FROM app_logs WHERE actiontype = 'view' AND imei IS NOT NULL),
+fa AS (SELECT imei, min(d) AS f FROM act GROUP BY imei),
+s AS (SELECT imei FROM user_snapshot
+      WHERE dt = (SELECT max(dt) FROM user_snapshot WHERE dt < (SELECT min(d) FROM days))),
+entry AS (SELECT COALESCE(s.imei, fa.imei) AS imei, s.imei IS NULL AS fresh, fa.f,
+                 CASE WHEN s.imei IS NOT NULL THEN (SELECT min(d) FROM days) ELSE fa.f END AS e
+          FROM s FULL JOIN fa ON s.imei = fa.imei)
+SELECT days.d AS dt,
+       (SELECT count(*) FROM entry WHERE entry.e <= days.d) AS devices,
+       (SELECT count(*) FROM act WHERE act.d = days.d) AS active_devices,
+       (SELECT count(*) FROM entry WHERE entry.fresh AND entry.f = days.d) AS new_devices
+FROM days
+"""
