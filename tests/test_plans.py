@@ -16,6 +16,7 @@ def test_report_day_filter_and_columns_reach_the_scan(spark, data_dir):
     plan = _plan(usage.dimension_report_rows(usage_rows, "20250315"))
     assert "PushedFilters: [IsNotNull(stat_date), EqualTo(stat_date,20250315)]" in plan
     assert "Expand" in plan and "Python" not in plan
+    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
 
 
 def test_activity_filter_pushed_and_only_needed_columns_read(spark, data_dir):
@@ -55,3 +56,9 @@ def test_reading_one_partition_prunes_the_others(spark, data_dir):
     plan = _plan(day)
     assert "PartitionFilters: [isnotnull(dt" in plan and "(dt" in plan and "= 20250310)]" in plan
     assert day.count() == logs.where("dt = 20250310").count()
+
+
+def test_subtotal_pv_uv_needs_no_distinct_rewrite(spark, data_dir):
+    plan = _plan(channels.channel_pv_uv_report(spark, os.path.join(data_dir, "sf0.01")))
+    assert plan.count("Expand") == 1
+    assert "BroadcastHashJoin" in plan
