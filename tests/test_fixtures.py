@@ -316,3 +316,9 @@ def test_day_reformat_and_today(spark):
                               dates.today_key(1).alias("y"), F.current_date().alias("t")).first()
     assert (r.a, r.b, r.c) == ("2018-03-01", None, "20180301")
     assert r.y == (r.t - dt.timedelta(days=1)).strftime("%Y%m%d")
+
+
+def test_time_cleaning_with_zone_format_reads_whole_text(spark):
+    df = spark.createDataFrame([("10/Nov/2016:00:01:02 +0800",)], "t string")
+    got = df.select(cleanse.clean_time("t", "dd/MMM/yyyy:HH:mm:ss Z", cut=None).alias("c")).first().c
+    assert got == dt.datetime(2016, 11, 9, 16, 1, 2)

@@ -88,14 +88,20 @@ def bound_length(c, max_len: int) -> Column:
     return F.when(F.length(c) <= max_len, c).otherwise(F.lit(""))
 
 
-def parse_time_prefix(c, fmt: str = TIME_FORMAT) -> Column:
-    """Read the first 19 characters as a 24-hour time; NULL when they are not one."""
-    return F.try_to_timestamp(F.substring(col_of(c), 1, 19), F.lit(fmt))
+def parse_time_prefix(c, fmt: str = TIME_FORMAT, cut: int | None = 19) -> Column:
+    """Read the first ``cut`` characters (all of them when ``cut`` is None) as a time; NULL when they are not one."""
+    text = col_of(c) if cut is None else F.substring(col_of(c), 1, cut)
+    return F.try_to_timestamp(text, F.lit(fmt))
 
 
-def clean_time(c, fmt: str = TIME_FORMAT, sentinel: str = TIME_SENTINEL) -> Column:
-    """Normalise timestamp text; anything unreadable becomes the far-future sentinel."""
-    return F.coalesce(parse_time_prefix(c, fmt), F.lit(sentinel).cast("timestamp"))
+def clean_time(c, fmt: str = TIME_FORMAT, sentinel: str = TIME_SENTINEL, cut: int | None = 19) -> Column:
+    """Normalise timestamp text; anything unreadable becomes the far-future sentinel.
+
+    By default the text is cut to ``yyyy-MM-dd HH:mm:ss`` length first, so a
+    trailing fraction or zone is ignored; pass ``cut=None`` with a format that
+    reads the whole text (for example one with a zone offset).
+    """
+    return F.coalesce(parse_time_prefix(c, fmt, cut), F.lit(sentinel).cast("timestamp"))
 
 
 def event_time(c, fmt: str = TIME_FORMAT, sentinel: str = TIME_SENTINEL) -> Column:
