@@ -322,3 +322,16 @@ def test_time_cleaning_with_zone_format_reads_whole_text(spark):
     df = spark.createDataFrame([("10/Nov/2016:00:01:02 +0800",)], "t string")
     got = df.select(cleanse.clean_time("t", "dd/MMM/yyyy:HH:mm:ss Z", cut=None).alias("c")).first().c
     assert got == dt.datetime(2016, 11, 9, 16, 1, 2)
+
+
+def test_employee_fixture_mean_without_max_and_codes(spark):
+    rows = [(str(i + 1), d, s, f) for i, (d, s, f) in enumerate([
+        ("technical", 11.1, 1), ("technical", 22.2, 1), ("technical", 33.3, 0), ("technical", 44.4, 1),
+        ("technical", 55.5, 1), ("market", 66.6, 0), ("market", 77.7, 0), ("market", 88.8, 1), ("market", 99.9, 1)])]
+    df = spark.createDataFrame(rows, "id string, department string, salary double, workFlag int")
+    got = {r.department: (r.m, r.flags) for r in df.groupBy("department").agg(
+        metrics.mean_excluding_max("salary").alias("m"), F.sum("workFlag").alias("flags")).collect()}
+    assert got["technical"][0] == pytest.approx(27.75) and got["technical"][1] == 4
+    assert got["market"][0] == pytest.approx(77.7) and got["market"][1] == 2
+    codes = {r.c for r in df.select(text.prefix_code("department").alias("c")).distinct().collect()}
+    assert codes == {"TEC", "MAR"}
