@@ -335,3 +335,11 @@ def test_employee_fixture_mean_without_max_and_codes(spark):
     assert got["market"][0] == pytest.approx(77.7) and got["market"][1] == 2
     codes = {r.c for r in df.select(text.prefix_code("department").alias("c")).distinct().collect()}
     assert codes == {"TEC", "MAR"}
+
+
+def test_composite_key_sums(spark):
+    df = spark.createDataFrame([("technical", "aa", 1.1), ("technical", "bb", 2.2), ("technical", "aa", 3.3),
+                                ("market", "a", 11.1), ("market", "b", 11.1), ("market", "c", 11.1),
+                                ("market", "b", 11.1), ("market", "a", 11.1)], "department string, name string, salary double")
+    got = {r.k.name: r.s for r in df.groupBy(F.struct("department", "name").alias("k")).agg(F.sum("salary").alias("s")).collect()}
+    assert got == pytest.approx({"aa": 4.4, "bb": 2.2, "a": 22.2, "b": 22.2, "c": 11.1})
