@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -30,13 +31,39 @@ def _halved(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
         yield from _halved(batch.slice(half), limit)
 
 
-def append_columns(df: DataFrame, added: str, compute: Callable[[pa.RecordBatch], dict]) -> DataFrame:
+def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
+    """Consecutive rows with equal, non-null keys as one table each, from rows sorted by the keys."""
+    held, last = [], None
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        columns = [batch.column(k).to_numpy(zero_copy_only=False) for k in keys]
+        fresh = np.zeros(batch.num_rows, bool)
+        for c in columns:
+            fresh[1:] |= c[1:] != c[:-1]
+        fresh[0] = last is not None and last != [c[0] for c in columns]
+        begin = 0
+        for at in np.flatnonzero(fresh).tolist():
+            if at > begin:
+                held.append(batch.slice(begin, at - begin))
+            yield pa.Table.from_batches(held)
+            held, begin = [], at
+        held.append(batch.slice(begin))
+        last = [c[-1] for c in columns]
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def append_columns(df: DataFrame, added: str, compute: Callable[[pa.RecordBatch], dict],
+                   drop: tuple[str, ...] = ()) -> DataFrame:
     """``df`` with the columns of the DDL ``added``, computed slice by slice; same-named old columns are replaced.
 
+    Columns in ``drop`` can be read by ``compute`` but are not returned.
+
     ``compute`` gets the rows with all columns of ``df`` and returns a list or Arrow array per added column.
     """
     extra = T.StructType.fromDDL(added)
-    kept = [f for f in df.schema if f.name not in extra.names]
+    kept = [f for f in df.schema if f.name not in extra.names and f.name not in drop]
     schema = T.StructType(kept + list(extra))
     names = [f.name for f in kept]
 

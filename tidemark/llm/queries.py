@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import benchmarks, languages, mixing, secrets
+from tidemark.llm import benchmarks, languages, mixing, secrets, similar_texts
 from tidemark.sources.tables import read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
@@ -45,3 +45,8 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
     """Words that a weighted mix of all sources takes from each document, at most three epochs of a source."""
     return mixing.mix_sources(read_table(spark, base, "documents"), SOURCE_WEIGHTS) \
         .select("doc_id", "size", "source_size", "target", "taken")
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share at least 80% of their 5-word shingles, directly or through others."""
+    return similar_texts.join_similar(read_table(spark, base, "documents"))
