@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import benchmarks, languages, mixing, secrets, similar_texts
+from tidemark.llm import benchmarks, languages, mixing, passages, secrets, similar_texts, vectors, web_archive
+from tidemark.session import cut_lineage, scratch_path
 from tidemark.sources.tables import read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
@@ -50,3 +51,30 @@ def source_mix(spark: SparkSession, base: str) -> DataFrame:
 def similar_documents(spark: SparkSession, base: str) -> DataFrame:
     """Groups of documents that share at least 80% of their 5-word shingles, directly or through others."""
     return similar_texts.join_similar(read_table(spark, base, "documents"))
+
+
+def unique_passages(spark: SparkSession, base: str) -> DataFrame:
+    """Words left of each document without passages of 50 or more words that an earlier document has."""
+    kept = passages.remove_repeated_passages(read_table(spark, base, "documents"))
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_embeddings(spark: SparkSession, base: str) -> DataFrame:
+    """Near-duplicate groups among embeddings of one label; the smallest id of each group is kept."""
+    return vectors.near_vectors(read_table(spark, base, "embeddings")) \
+        .withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def archived_pages(spark: SparkSession, base: str) -> DataFrame:
+    """Write all pages to web archives, read every record back by its index, and describe the payloads."""
+    folder = scratch_path(spark, "archive")
+    index = web_archive.write_archive(read_table(spark, base, "pages"), folder)
+    payload = F.col("payload")
+    read = cut_lineage(web_archive.read_records(index, folder).select(
+        "page_id", "record_type", "refers_to", F.octet_length(payload).cast("long").alias("payload_bytes"),
+        F.sha1(payload).alias("payload_digest")))
+    full = read.where("record_type = 'response'").select(
+        F.col("page_id").alias("p"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d"))
+    revisits = read.where("record_type = 'revisit'").join(full, F.col("refers_to") == F.col("p")) \
+        .select("page_id", F.col("b").alias("payload_bytes"), F.col("d").alias("payload_digest"), "record_type", "refers_to")
+    return read.where("record_type = 'response'").select(revisits.columns).union(revisits)
