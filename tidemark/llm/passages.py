@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import append_columns, emit_rows
-from tidemark.llm.sketches import bit_filter, may_contain
+from tidemark.llm.sketches import bit_filter, may_contain, rows_by_filter
 from tidemark.llm.words import SPACES, byte_table, find_words, window_hashes
 from tidemark.session import cut_lineage
 
@@ -114,23 +114,15 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     docs = docs.withColumn("version", F.xxhash64("text"))
     gone = cut_lineage(emit_rows(docs, "key BIGINT, doc BIGINT, version BIGINT, place INT", repeats).join(first, "key")
                        .where("doc > first").groupBy("doc", "version").agg(F.collect_set("place").alias("places")))
-    touched = context.broadcast(bit_filter(gone, F.col("version"), 24))
-
-    def rows(cut: bool):
-        """Either the rows that no removal can touch, finished, or the others as they are."""
-        def compute(batches):
-            for batch in batches:
-                version = batch.column("version").to_numpy().view(np.uint64)
-                yield batch.filter(pa.array(may_contain(touched.value, version) == cut))
-        return docs.mapInArrow(compute, docs.schema)
+    touched = bit_filter(gone, F.col("version"), 24)
 
     def finish(part: pa.RecordBatch) -> dict:
         places = part.column("places").to_pylist() if "places" in part.schema.names else [None] * part.num_rows
         done = [_keep(t, p, window) for t, p in zip(part.column("text").to_pylist(), places)]
         return {"text": [d[0] for d in done], "n_words": [d[1] for d in done], "n_removed": [d[2] for d in done]}
 
-    some = rows(True).join(gone.withColumnsRenamed({"doc": "d", "version": "v"}),
-                           (F.col("doc_id") == F.col("d")) & (F.col("version") == F.col("v")), "left").drop("d", "v")
+    some = rows_by_filter(docs, "version", touched, True).join(
+        gone.withColumnsRenamed({"doc": "d", "version": "v"}), (F.col("doc_id") == F.col("d")) & (F.col("version") == F.col("v")), "left").drop("d", "v")
     added = "text STRING, n_words BIGINT, n_removed BIGINT"
-    return append_columns(rows(False), added, finish, drop=("version",)) \
+    return append_columns(rows_by_filter(docs, "version", touched, False), added, finish, drop=("version",)) \
         .unionByName(append_columns(some, added, finish, drop=("version", "places")))

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import benchmarks, languages, mixing, passages, secrets, similar_texts, vectors, web_archive
+from tidemark.llm import benchmarks, languages, mixing, passages, pseudonyms, secrets, similar_texts, vectors, web_archive
 from tidemark.session import cut_lineage, scratch_path
 from tidemark.sources.tables import read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
+# The session setting that holds the secret key of pseudonyms.
+PSEUDONYM_KEY = "spark.tidemark.pseudonym.key"
 
 
 def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
@@ -78,3 +80,9 @@ def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     revisits = read.where("record_type = 'revisit'").join(full, F.col("refers_to") == F.col("p")) \
         .select("page_id", F.col("b").alias("payload_bytes"), F.col("d").alias("payload_digest"), "record_type", "refers_to")
     return read.where("record_type = 'response'").select(revisits.columns).union(revisits)
+
+
+def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Every document with its personal data replaced by keyed pseudonyms of the same format."""
+    docs = read_table(spark, base, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, "for trial runs only"))

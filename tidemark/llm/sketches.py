@@ -33,6 +33,29 @@ def may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
 
 
+def rows_by_filter(df: DataFrame, key: str, words: np.ndarray, inside: bool) -> DataFrame:
+    """Rows whose 64-bit hash in column ``key`` may be in a filter, or those for which it can't be."""
+    shared = df.sparkSession.sparkContext.broadcast(words)
+
+    def pick(batches):
+        for batch in batches:
+            hashes = batch.column(key).to_numpy().view(np.uint64)
+            yield batch.filter(pa.array(may_contain(shared.value, hashes) == inside))
+
+    return df.mapInArrow(pick, df.schema)
+
+
+def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """``docs`` without the rows whose ``doc_id`` is in ``ids``.
+
+    A fixed-size filter first passes most other rows, so that only a few wide rows are shuffled for the join.
+    """
+    words = bit_filter(ids, F.xxhash64("doc_id"))
+    keyed = docs.withColumn("_key", F.xxhash64("doc_id"))
+    near = rows_by_filter(keyed, "_key", words, True).join(ids, "doc_id", "left_anti").select(keyed.columns)
+    return rows_by_filter(keyed, "_key", words, False).union(near).drop("_key")
+
+
 def count_buckets(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], bits: int = 22) -> np.ndarray:
     """How many hashes of all rows fall in each of ``2**bits`` buckets (the hash's upper bits)."""
     def count(batches):
