@@ -3,7 +3,7 @@
 1. Every set is reduced to the few of its rarest shingles of which a similar set must share one.
    Sets sharing such a shingle elect a pivot: the member with the most common content, so copies
    edited in different places gather around their original.
-2. The members of a pivot form a region. Those within the distance limit of the pivot are linked
+2. Sets connected through pivots form a region, so each set is in one. Those within the distance limit of the pivot are linked
    through it and need no comparison with each other.
 3. The triangle inequality bounds the rest: only members whose distances to the pivot differ by at
    most the limit are compared.
@@ -160,10 +160,12 @@ def _cells(members: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int,
         .mapInArrow(assign, "region BIGINT, id BIGINT, away DOUBLE, pivot BIGINT, linked BOOLEAN")
 
 
-def _join_regions(members: DataFrame, sets: DataFrame, percent: int, capacity: int) -> DataFrame:
-    """Links (a, b) that connect all similar sets of each region; ``members`` has region and id."""
+def _join_regions(members: DataFrame, sets: DataFrame, width: DataFrame, percent: int, capacity: int) -> DataFrame:
+    """Links (a, b) that connect all similar sets of each region.
+
+    ``members`` has region and id, ``sets`` id and shingles, ``width`` id and the number of shingles.
+    """
     limit, links, depth = 1 - percent / 100 + 1e-9, [], 0
-    width = sets.select("id", (F.length("shingles") / 8).cast("long").alias("width"))
     leaves = []
     while True:
         sizes = cut_lineage(members.join(width, "id").groupBy("region").agg(F.sum("width").alias("size"))
@@ -212,7 +214,8 @@ def join_similar(docs: DataFrame, length: int = 5, percent: int = 80, capacity:
                          .agg(F.max("id").alias("region"), F.min("id").alias("other")).where("region <> other")
                          .select("key", "region"))
     only = context.broadcast(bit_filter(shared, F.col("key")))
-    members = cut_lineage(_prefix_rows(docs, level, length, percent, only).join(shared, "key").select("region", "id").distinct())
+    near = _prefix_rows(docs, level, length, percent, only).join(shared, "key").select("region", "id").distinct()
+    members = cut_lineage(connected(near).select(F.col("root").alias("region"), F.col("node").alias("id")))
     wanted = context.broadcast(bit_filter(members, F.col("id"), 24))
 
     def profile(part: pa.RecordBatch) -> dict:
@@ -225,7 +228,8 @@ def join_similar(docs: DataFrame, length: int = 5, percent: int = 80, capacity:
     rows = cut_lineage(append_columns(docs.select("doc_id", "text"), "n_shingles BIGINT, set_id BIGINT, shingles BINARY",
                                       profile, drop=("text",)))
     sets = rows.where("shingles IS NOT NULL").select(F.col("set_id").alias("id"), "shingles").dropDuplicates(["id"])
-    roots = connected(_join_regions(members, sets, percent, capacity))
+    width = rows.where("shingles IS NOT NULL").select(F.col("set_id").alias("id"), F.col("n_shingles").alias("width")).distinct()
+    roots = connected(_join_regions(members, sets, width, percent, capacity))
     rows = rows.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left") \
         .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     least = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -68,7 +69,7 @@ def count_buckets(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray],
         total: dict[int, np.ndarray] = {}
         for batch in batches:
             for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-                counts = np.frombuffer(counts.as_buffer(), np.uint32)
+                counts = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
                 total[block] = total.get(block, np.zeros(_BLOCK, np.int64)) + counts
         yield from _blocks(total.items())
 
@@ -76,12 +77,12 @@ def count_buckets(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray],
     rows = df.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toArrow()
     out = np.zeros((1 << bits) // _BLOCK * _BLOCK, np.uint32).reshape(-1, _BLOCK)
     for block, counts in zip(rows.column("block").to_pylist(), rows.column("counts")):
-        out[block] = np.frombuffer(counts.as_buffer(), np.uint32)
+        out[block] = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
     return out.reshape(-1)
 
 
 def _blocks(items):
     for block, counts in items:
         if counts.any():
-            body = np.minimum(counts, 2**32 - 1).astype(np.uint32).tobytes()
+            body = zlib.compress(np.minimum(counts, 2**32 - 1).astype(np.uint32).tobytes(), 1)
             yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": pa.array([body], pa.binary())})
