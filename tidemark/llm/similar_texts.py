@@ -7,10 +7,11 @@
    through it and need no comparison with each other.
 3. The triangle inequality bounds the rest: only members whose distances to the pivot differ by at
    most the limit are compared.
-4. A region too large for one task is cut into Voronoi cells around several pivots. Members near a
-   boundary are replicated to every cell whose pivot is at most twice the limit farther than their nearest.
-   Cells are joined in the same way, recursively. A region that does not get smaller is joined
-   in pairs of blocks.
+4. A region too large for one task is first taken apart into the groups of its pivots. A group that
+   is still too large is cut into Voronoi cells around several of its members. Sets near a boundary are
+   replicated to every cell whose pivot is at most the limit farther than their nearest; those far from
+   all pivots form a cell of their own. Cells are joined in the same way, recursively. What does not
+   get small enough is joined in pairs of blocks.
 """
 
 from __future__ import annotations
@@ -22,49 +23,52 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import append_columns, emit_rows, runs
 from tidemark.llm.components import connected
-from tidemark.llm.sketches import bit_filter, count_buckets, may_contain
+from tidemark.llm.sketches import bit_filter, may_contain, repeated_filter, rows_by_filter
 from tidemark.llm.words import SPACES, byte_table, find_words, mix, shingle_sets, window_hashes
 from tidemark.session import cut_lineage
 
-# Shingles of all members of a region that one task compares: 32 MB of hashes.
-REGION_SHINGLES = 4_000_000
+# Shingles of all members of a region that one task compares: 8 MB of hashes.
+REGION_SHINGLES = 1_000_000
 CELLS = 8
 MAX_DEPTH = 4
-_FREQUENCY_BITS = 22
 
 
 def _sets(part: pa.RecordBatch, length: int):
     return shingle_sets(find_words(part.column("text"), byte_table(SPACES, lower=True)), length)
 
 
-def shingle_commonness(docs: DataFrame, length: int) -> np.ndarray:
-    """How common each bucket of shingle hashes is, on a logarithmic scale from 0 to 127."""
+def repeated_shingles(docs: DataFrame, length: int) -> np.ndarray:
+    """A filter of the shingles that occur more than once, exact copies of a text aside."""
+    copies = docs.select("doc_id", F.xxhash64("text").alias("t")).withColumn("k", F.xxhash64("doc_id"))
+    copies = copies.join(copies.groupBy("t").agg(F.min("k").alias("first"), F.count("*").alias("n")).where("n > 1"), "t") \
+        .where("k <> first").select("k")
+    once = rows_by_filter(docs.select("text", F.xxhash64("doc_id").alias("k")), "k", bit_filter(copies, F.col("k")), False)
+
     def hashes(part: pa.RecordBatch) -> np.ndarray:
         return window_hashes(find_words(part.column("text"), byte_table(SPACES, lower=True)).hashes, length)
 
-    counts = count_buckets(docs.select("text"), hashes, _FREQUENCY_BITS)
-    return np.minimum(np.rint(4 * np.log2(1.0 + counts)), 127).astype(np.uint8)
+    return repeated_filter(once, hashes)
 
 
-def _ranked(shingles: np.ndarray, level: np.ndarray) -> tuple[np.ndarray, int]:
-    """Shingles as keys whose order is rarest first, and the set's id.
+def _ranked(shingles: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, int]:
+    """Shingles as keys that sort those of a single text first, and the set's id.
 
-    The id starts with the mean commonness of the set, so the largest id of a group is its pivot.
+    The id starts with the share of repeated shingles, so the largest id of a group is its pivot.
     """
-    common = level[shingles >> np.uint64(64 - _FREQUENCY_BITS)].astype(np.uint64)
+    common = may_contain(repeated, shingles).astype(np.uint64)
     with np.errstate(over="ignore"):
         body = mix(np.array([np.sum(mix(shingles)), np.bitwise_xor.reduce(shingles)], np.uint64))
         body = int(mix(body[:1] + body[1:] * np.uint64(3))[0]) >> 8
-    return common << np.uint64(56) | shingles >> np.uint64(8), int(common.mean()) << 56 | body
+    return common << np.uint64(56) | shingles >> np.uint64(8), int(127 * common.mean()) << 56 | body
 
 
-def _prefix_rows(docs: DataFrame, level, length: int, percent: int, only=None) -> DataFrame:
+def _prefix_rows(docs: DataFrame, repeated, length: int, percent: int, only=None) -> DataFrame:
     """(key, id) for the rarest shingles of each set; one of them is shared by any set that is similar enough."""
     def compute(part: pa.RecordBatch) -> dict:
         keys, ids = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
         for s in _sets(part, length):
             if len(s):
-                key, name = _ranked(s, level.value)
+                key, name = _ranked(s, repeated.value)
                 key = np.sort(key)[:len(s) + 1 + (-percent * len(s)) // 100]
                 if only is not None:
                     key = key[may_contain(only.value, key)]
@@ -149,11 +153,17 @@ def _cells(members: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int,
             common = np.stack([region.overlaps(k) for k in heads])
             away = 1 - common / (region.sizes + region.sizes[heads][:, None] - common)
             linked = np.stack([region.similar(k, c, percent) for k, c in zip(heads, common)])
-            which, who = np.nonzero((away <= away.min(axis=0) + 2 * limit) & (role == 1))
-            home = table.column("region").to_numpy()[0]
-            cell = mix(np.array([home], np.int64).view(np.uint64) ^ mix(ids[heads].view(np.uint64))).view(np.int64)
+            # Of a similar pair, the set closer to any pivot has the other in that pivot's cell, unless both
+            # are so far from all pivots that they share the last cell.
+            least = away.min(axis=0)
+            inside = np.vstack(((away <= least + limit) & (away < 1), least >= 1 - limit)) & (role == 1)
+            which, who = np.nonzero(inside)
+            home = table.column("region").to_numpy()[:1].view(np.uint64)
+            heads = np.append(ids[heads], 0)
+            cell = mix(home ^ mix(heads.view(np.uint64) + np.uint64(1))).view(np.int64)
+            away, linked = np.vstack((away, np.ones(len(ids)))), np.vstack((linked, np.zeros(len(ids), bool)))
             yield pa.RecordBatch.from_pydict({"region": cell[which], "id": ids[who], "away": away[which, who],
-                                              "pivot": ids[heads][which], "linked": linked[which, who]})
+                                              "pivot": heads[which], "linked": linked[which, who]})
 
     return pivots.union(dealt).join(sets, "id").select("region", "part", "role", "id", "shingles") \
         .repartition("region", "part").sortWithinPartitions("region", "part", "role", "id") \
@@ -209,18 +219,18 @@ def join_similar(docs: DataFrame, length: int = 5, percent: int = 80, capacity:
     but for collisions of the 64-bit shingle hashes. Equal sets are compared once, so copies cost no pairs.
     """
     context = docs.sparkSession.sparkContext
-    level = context.broadcast(shingle_commonness(docs, length))
-    shared = cut_lineage(_prefix_rows(docs, level, length, percent).groupBy("key")
+    repeated = context.broadcast(repeated_shingles(docs, length))
+    shared = cut_lineage(_prefix_rows(docs, repeated, length, percent).groupBy("key")
                          .agg(F.max("id").alias("region"), F.min("id").alias("other")).where("region <> other")
                          .select("key", "region"))
     only = context.broadcast(bit_filter(shared, F.col("key")))
-    near = _prefix_rows(docs, level, length, percent, only).join(shared, "key").select("region", "id").distinct()
+    near = cut_lineage(_prefix_rows(docs, repeated, length, percent, only).join(shared, "key").select("region", "id").distinct())
     members = cut_lineage(connected(near).select(F.col("root").alias("region"), F.col("node").alias("id")))
     wanted = context.broadcast(bit_filter(members, F.col("id"), 24))
 
     def profile(part: pa.RecordBatch) -> dict:
         sets = list(_sets(part, length))
-        ids = np.array([_ranked(s, level.value)[1] if len(s) else 0 for s in sets], np.int64)
+        ids = np.array([_ranked(s, repeated.value)[1] if len(s) else 0 for s in sets], np.int64)
         used = may_contain(wanted.value, ids.view(np.uint64))
         return {"n_shingles": [len(s) for s in sets], "set_id": [i if len(s) else None for i, s in zip(ids.tolist(), sets)],
                 "shingles": [s.tobytes() if u and len(s) else None for u, s in zip(used, sets)]}
@@ -229,7 +239,11 @@ def join_similar(docs: DataFrame, length: int = 5, percent: int = 80, capacity:
                                       profile, drop=("text",)))
     sets = rows.where("shingles IS NOT NULL").select(F.col("set_id").alias("id"), "shingles").dropDuplicates(["id"])
     width = rows.where("shingles IS NOT NULL").select(F.col("set_id").alias("id"), F.col("n_shingles").alias("width")).distinct()
-    roots = connected(_join_regions(members, sets, width, percent, capacity))
+    sizes = members.join(width, "id").groupBy("region").agg(F.sum("width").alias("size"))
+    large = members.join(sizes.where(F.col("size") > capacity), "region", "left_semi")
+    members = members.join(sizes.where(F.col("size") <= capacity), "region", "left_semi") \
+        .union(near.join(large.select("id"), "id", "left_semi").select("region", "id"))
+    roots = connected(_join_regions(cut_lineage(members), sets, width, percent, capacity))
     rows = rows.select("doc_id", "n_shingles", "set_id").join(roots, F.col("set_id") == F.col("node"), "left") \
         .select("doc_id", "n_shingles", F.coalesce("root", "set_id").alias("root"))
     least = rows.where("root IS NOT NULL").groupBy("root").agg(F.min("doc_id").alias("component_id"))

@@ -57,32 +57,58 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return rows_by_filter(keyed, "_key", words, False).union(near).drop("_key")
 
 
-def count_buckets(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], bits: int = 22) -> np.ndarray:
-    """How many hashes of all rows fall in each of ``2**bits`` buckets (the hash's upper bits)."""
-    def count(batches):
-        total = np.zeros(1 << bits, np.int64)
-        for part in slices(batches):
-            total += np.bincount(hashes(part) >> np.uint64(64 - bits), minlength=1 << bits)
-        yield from _blocks(enumerate(total.reshape(-1, _BLOCK)))
+def _set_bits(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The words that sorted bit places touch, and the bits to set in each."""
+    word = places >> np.uint64(6)
+    first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1]))) if len(word) else np.zeros(0, np.int64)
+    bits = np.uint64(1) << (places & np.uint64(63))
+    return word[first], np.bitwise_or.reduceat(bits, first) if len(first) else bits
+
+
+def repeated_filter(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], bits: int = 27) -> np.ndarray:
+    """A filter, as :func:`may_contain` reads it, of the 64-bit hashes that occur more than once in ``df``.
+
+    Each task notes in two bits a bucket whether it saw none, one or more, and the notes are merged
+    by block of buckets. So what is shuffled and held has a fixed size, and other hashes may pass if they share a bucket.
+    """
+    size = 1 << (bits - 6)
 
-    def add(batches):
-        total: dict[int, np.ndarray] = {}
+    def note(batches):
+        seen, again = np.zeros(size, np.uint64), np.zeros(size, np.uint64)
+        for part in slices(batches):
+            places = np.sort(hashes(part) & np.uint64((1 << bits) - 1))
+            same = places[1:] == places[:-1]
+            word, mask = _set_bits(places[1:][same])
+            again[word] |= mask
+            word, mask = _set_bits(places)
+            again[word] |= seen[word] & mask
+            seen[word] |= mask
+        yield from _blocks(enumerate(zip(seen.reshape(-1, _BLOCK), again.reshape(-1, _BLOCK))))
+
+    def merge(batches):
+        total: dict[int, list[np.ndarray]] = {}
         for batch in batches:
-            for block, counts in zip(batch.column("block").to_pylist(), batch.column("counts")):
-                counts = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
-                total[block] = total.get(block, np.zeros(_BLOCK, np.int64)) + counts
+            for block, body in zip(batch.column("block").to_pylist(), batch.column("body")):
+                new = _unpack(body)
+                old = total.setdefault(block, np.zeros_like(new))
+                old[1] |= new[1] | (old[0] & new[0])
+                old[0] |= new[0]
         yield from _blocks(total.items())
 
-    schema = "block INT, counts BINARY"
-    rows = df.mapInArrow(count, schema).repartition("block").mapInArrow(add, schema).toArrow()
-    out = np.zeros((1 << bits) // _BLOCK * _BLOCK, np.uint32).reshape(-1, _BLOCK)
-    for block, counts in zip(rows.column("block").to_pylist(), rows.column("counts")):
-        out[block] = np.frombuffer(zlib.decompress(counts.as_buffer()), np.uint32)
+    schema = "block INT, body BINARY"
+    out = np.zeros((size // _BLOCK, _BLOCK), np.uint64)
+    rows = df.mapInArrow(note, schema).repartition("block").mapInArrow(merge, schema).toArrow()
+    for block, body in zip(rows.column("block").to_pylist(), rows.column("body")):
+        out[block] = _unpack(body)[1]
     return out.reshape(-1)
 
 
+def _unpack(body: pa.Scalar) -> np.ndarray:
+    return np.frombuffer(zlib.decompress(body.as_buffer()), np.uint64).reshape(2, -1).copy()
+
+
 def _blocks(items):
-    for block, counts in items:
-        if counts.any():
-            body = zlib.compress(np.minimum(counts, 2**32 - 1).astype(np.uint32).tobytes(), 1)
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "counts": pa.array([body], pa.binary())})
+    for block, (seen, again) in items:
+        if seen.any():
+            body = zlib.compress(seen.tobytes() + again.tobytes(), 1)
+            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "body": pa.array([body], pa.binary())})
