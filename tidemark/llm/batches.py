@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], limit: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:

@@ -7,11 +7,10 @@
    through it and need no comparison with each other.
 3. The triangle inequality bounds the rest: only members whose distances to the pivot differ by at
    most the limit are compared.
-4. A region too large for one task is first taken apart into the groups of its pivots. A group that
-   is still too large is cut into Voronoi cells around several of its members. Sets near a boundary are
-   replicated to every cell whose pivot is at most the limit farther than their nearest; those far from
-   all pivots form a cell of their own. Cells are joined in the same way, recursively. What does not
-   get small enough is joined in pairs of blocks.
+4. A region too large for one task is first taken apart into the groups of its pivots. A group that is
+   still too large is cut into two Voronoi cells, the sets near its pivot and those far from it; sets
+   near the boundary are in both. Cells are joined in the same way, recursively. In what then is
+   still too large, blocks of sets not linked to the pivot are joined with blocks of all sets.
 """
 
 from __future__ import annotations
@@ -23,14 +22,13 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import append_columns, emit_rows, runs
 from tidemark.llm.components import connected
-from tidemark.llm.sketches import bit_filter, may_contain, repeated_filter, rows_by_filter
+from tidemark.llm.sketches import bit_filter, may_contain, repeated_hashes, rows_by_filter
 from tidemark.llm.words import SPACES, byte_table, find_words, mix, shingle_sets, window_hashes
 from tidemark.session import cut_lineage
 
-# Shingles of all members of a region that one task compares: 8 MB of hashes.
-REGION_SHINGLES = 1_000_000
-CELLS = 8
-MAX_DEPTH = 4
+# Shingles of all members of a region that one task compares: 16 MB of hashes.
+REGION_SHINGLES = 2_000_000
+MAX_DEPTH = 2
 
 
 def _sets(part: pa.RecordBatch, length: int):
@@ -47,7 +45,7 @@ def repeated_shingles(docs: DataFrame, length: int) -> np.ndarray:
     def hashes(part: pa.RecordBatch) -> np.ndarray:
         return window_hashes(find_words(part.column("text"), byte_table(SPACES, lower=True)).hashes, length)
 
-    return repeated_filter(once, hashes)
+    return bit_filter(repeated_hashes(once, hashes), F.col("hash"))
 
 
 def _ranked(shingles: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, int]:
@@ -131,16 +129,18 @@ def _join_all(members: DataFrame, keys: list[str], percent: int) -> DataFrame:
     return members.repartition(*keys).sortWithinPartitions(*keys, "id").mapInArrow(join, "a BIGINT, b BIGINT")
 
 
-def _cells(members: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int, capacity: int) -> DataFrame:
+def _cells(members: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int, capacity: int,
+           depth: int) -> DataFrame:
     """Cut regions into Voronoi cells: (cell, id, away, pivot, linked), a row for each cell that a member belongs to.
 
-    Members are dealt out in parts of ``capacity`` shingles, each with a copy of the region's pivots.
+    Members are dealt out in parts of ``capacity`` shingles, each with a copy of the region's pivot.
     """
     limit = 1 - percent / 100 + 1e-9
     parts = members.join(sizes.select(F.col("region").alias("r"), F.ceil(F.col("size") / capacity).alias("parts")),
                          F.col("region") == F.col("r")).drop("r")
-    first = Window.partitionBy("region").orderBy(F.col("id").desc())
-    pivots = parts.withColumn("place", F.row_number().over(first)).where(F.col("place") <= CELLS) \
+    order = F.col("id") if depth == 0 else F.xxhash64("id", F.lit(depth))
+    first = Window.partitionBy("region").orderBy(order.desc())
+    pivots = parts.withColumn("place", F.row_number().over(first)).where(F.col("place") == 1) \
         .select("region", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"),
                 F.lit(0).alias("role"), "id")
     dealt = parts.select("region", F.pmod(F.xxhash64("id"), F.col("parts")).alias("part"), F.lit(1).alias("role"), "id")
@@ -175,34 +175,35 @@ def _join_regions(members: DataFrame, sets: DataFrame, width: DataFrame, percent
 
     ``members`` has region and id, ``sets`` id and shingles, ``width`` id and the number of shingles.
     """
-    limit, links, depth = 1 - percent / 100 + 1e-9, [], 0
-    leaves = []
-    while True:
-        sizes = cut_lineage(members.join(width, "id").groupBy("region").agg(F.sum("width").alias("size"))
-                            .where(F.col("size") > capacity))
+    limit, links, leaves = 1 - percent / 100 + 1e-9, [], []
+    members = members.withColumn("outer", F.lit(True))
+    for depth in range(MAX_DEPTH + 1):
+        sizes = cut_lineage(members.join(width, "id").groupBy("region").agg(
+            F.sum("width").alias("size"), F.sum(F.when(F.col("outer"), F.col("width"))).alias("outer_size")).where(F.col("size") > capacity))
         if sizes.isEmpty():
             break
         leaves.append(members.join(sizes, "region", "left_anti"))
-        large = members.join(sizes, "region", "left_semi")
+        large = members.join(sizes, "region")
         if depth == MAX_DEPTH:
-            halves = F.ceil(2 * F.col("size") / capacity)
-            own = large.join(sizes, "region").withColumn("n", halves).withColumn("x", F.pmod(F.xxhash64("id"), F.col("n"))) \
-                .withColumn("y", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n") - 1)))
-            blocks = own.select("region", F.least("x", "y").alias("x"), F.greatest("x", "y").alias("y"), "id")
-            links.append(_join_all(blocks.join(sets, "id"), ["region", "x", "y"], percent))
+            blocks = lambda size: F.ceil(2 * F.col(size) / capacity)
+            place = lambda size: F.pmod(F.xxhash64("id"), blocks(size))
+            every = lambda size: F.explode(F.sequence(F.lit(0).cast("long"), blocks(size) - 1))
+            pairs = large.where("outer").select("region", "id", place("outer_size").alias("x"), every("size").alias("y")) \
+                .union(large.select("region", "id", every("outer_size"), place("size"))).distinct()
+            links.append(_join_all(pairs.join(sets, "id"), ["region", "x", "y"], percent))
             members = None
             break
-        cells = cut_lineage(_cells(large, sets, sizes, percent, capacity))
+        cells = cut_lineage(_cells(large.select("region", "id"), sets, sizes, percent, capacity, depth))
         links.append(cells.where("linked").select(F.col("id").alias("a"), F.col("pivot").alias("b")))
         # A cell whose members are all linked to its pivot is done, however many they are.
         rest = cells.where(~F.col("linked")).groupBy("region").agg(F.min("away").alias("least"))
-        members = cells.join(rest, "region").where(F.col("away") >= F.col("least") - limit).select("region", "id")
-        depth += 1
+        members = cells.join(rest, "region").where(F.col("away") >= F.col("least") - limit) \
+            .select("region", "id", (~F.col("linked")).alias("outer"))
     leaves += [members] if members is not None else []
     small = leaves[0]
     for more in leaves[1:]:
         small = small.union(more)
-    out = _join_all(small.join(sets, "id"), ["region"], percent)
+    out = _join_all(small.select("region", "id").join(sets, "id"), ["region"], percent)
     for more in links:
         out = out.union(more)
     return out

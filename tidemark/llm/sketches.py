@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Callable
 
 import numpy as np
@@ -10,9 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidemark.llm.batches import slices
-
-_BLOCK = 4096
+from tidemark.llm.batches import runs, slices
 
 
 def bit_filter(df: DataFrame, key: Column, bits: int = 27) -> np.ndarray:
@@ -57,58 +54,47 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return rows_by_filter(keyed, "_key", words, False).union(near).drop("_key")
 
 
-def _set_bits(places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The words that sorted bit places touch, and the bits to set in each."""
-    word = places >> np.uint64(6)
-    first = np.flatnonzero(np.concatenate(([True], word[1:] != word[:-1]))) if len(word) else np.zeros(0, np.int64)
-    bits = np.uint64(1) << (places & np.uint64(63))
-    return word[first], np.bitwise_or.reduceat(bits, first) if len(first) else bits
-
-
-def repeated_filter(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], bits: int = 27) -> np.ndarray:
-    """A filter, as :func:`may_contain` reads it, of the 64-bit hashes that occur more than once in ``df``.
+def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], blocks: int = 256,
+                    flush: int = 2_000_000) -> DataFrame:
+    """``hash``: the evenly spread hashes that occur more than once in ``df``, by their lowest 40 bits.
 
-    Each task notes in two bits a bucket whether it saw none, one or more, and the notes are merged
-    by block of buckets. So what is shuffled and held has a fixed size, and other hashes may pass if they share a bucket.
+    Tasks send sorted lists of 3 bytes a distinct hash for each block of the hash space, and one task finds the
+    repeats of a block. It holds about one ``blocks``-th of all hashes, so ``blocks`` (a power of two up to
+    65,536) should grow with the corpus.
     """
-    size = 1 << (bits - 6)
-
-    def note(batches):
-        seen, again = np.zeros(size, np.uint64), np.zeros(size, np.uint64)
+    def pack(held: list[np.ndarray]):
+        values, counts = np.unique(np.concatenate(held), return_counts=True)
+        # A repeat inside the task is sent twice, so that the block's task sees it.
+        values = np.repeat(values, np.minimum(counts, 2))
+        low = values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
+        top = (values >> np.uint64(24)).astype(np.int64)
+        sizes = np.bincount(top, minlength=1 << 16).reshape(blocks, -1)
+        ends = np.cumsum(sizes.sum(axis=1))
+        return pa.RecordBatch.from_pydict({
+            "block": pa.array(np.arange(blocks), pa.int32()),
+            "sizes": pa.array([r.astype(np.uint32).tobytes() for r in sizes], pa.binary()),
+            "low": pa.array([low[e - n:e].tobytes() for e, n in zip(ends, sizes.sum(axis=1))], pa.binary())})
+
+    def send(batches):
+        held = [np.zeros(0, np.uint64)]
         for part in slices(batches):
-            places = np.sort(hashes(part) & np.uint64((1 << bits) - 1))
-            same = places[1:] == places[:-1]
-            word, mask = _set_bits(places[1:][same])
-            again[word] |= mask
-            word, mask = _set_bits(places)
-            again[word] |= seen[word] & mask
-            seen[word] |= mask
-        yield from _blocks(enumerate(zip(seen.reshape(-1, _BLOCK), again.reshape(-1, _BLOCK))))
-
-    def merge(batches):
-        total: dict[int, list[np.ndarray]] = {}
-        for batch in batches:
-            for block, body in zip(batch.column("block").to_pylist(), batch.column("body")):
-                new = _unpack(body)
-                old = total.setdefault(block, np.zeros_like(new))
-                old[1] |= new[1] | (old[0] & new[0])
-                old[0] |= new[0]
-        yield from _blocks(total.items())
-
-    schema = "block INT, body BINARY"
-    out = np.zeros((size // _BLOCK, _BLOCK), np.uint64)
-    rows = df.mapInArrow(note, schema).repartition("block").mapInArrow(merge, schema).toArrow()
-    for block, body in zip(rows.column("block").to_pylist(), rows.column("body")):
-        out[block] = _unpack(body)[1]
-    return out.reshape(-1)
-
-
-def _unpack(body: pa.Scalar) -> np.ndarray:
-    return np.frombuffer(zlib.decompress(body.as_buffer()), np.uint64).reshape(2, -1).copy()
-
-
-def _blocks(items):
-    for block, (seen, again) in items:
-        if seen.any():
-            body = zlib.compress(seen.tobytes() + again.tobytes(), 1)
-            yield pa.RecordBatch.from_pydict({"block": pa.array([block], pa.int32()), "body": pa.array([body], pa.binary())})
+            held.append(hashes(part) & np.uint64((1 << 40) - 1))
+            if sum(map(len, held)) >= flush:
+                yield pack(held)
+                held = [np.zeros(0, np.uint64)]
+        yield pack(held)
+
+    def find(batches):
+        for table in runs(batches, ["block"]):
+            first = table.column("block")[0].as_py() * ((1 << 16) // blocks)
+            found = []
+            for sizes, low in zip(table.column("sizes"), table.column("low")):
+                sizes = np.frombuffer(sizes.as_buffer(), np.uint32)
+                body = np.frombuffer(low.as_buffer(), np.uint8).reshape(-1, 3).astype(np.int64)
+                top = np.repeat(np.arange(first, first + len(sizes)), sizes)
+                found.append(top << 24 | body[:, 2] << 16 | body[:, 1] << 8 | body[:, 0])
+            found = np.sort(np.concatenate(found))
+            yield pa.RecordBatch.from_pydict({"hash": np.unique(found[1:][found[1:] == found[:-1]])})
+
+    return df.mapInArrow(send, "block INT, sizes BINARY, low BINARY").repartition("block") \
+        .sortWithinPartitions("block").mapInArrow(find, "hash BIGINT")
