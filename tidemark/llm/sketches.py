@@ -55,7 +55,7 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], blocks: int = 256,
-                    flush: int = 2_000_000) -> DataFrame:
+                    flush: int = 1_000_000) -> DataFrame:
     """``hash``: the evenly spread hashes that occur more than once in ``df``, by their lowest 40 bits.
 
     Tasks send sorted lists of 3 bytes a distinct hash for each block of the hash space, and one task finds the
