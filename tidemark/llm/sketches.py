@@ -15,10 +15,11 @@ from tidemark.llm.batches import runs, slices
 def bit_filter(df: DataFrame, key: Column, bits: int = 27) -> np.ndarray:
     """A set of evenly spread hashes as ``2**bits`` bits: no member is missed, a few others pass too.
 
-    Only the lowest ``bits`` bits of a hash count. Tasks OR their bits before the shuffle; the driver gets at most ``2**bits / 64`` words.
+    Each hash sets two bits, placed by its lowest 40 bits. Tasks OR their bits before the shuffle; the driver gets at most ``2**bits / 64`` words.
     """
-    place = key.bitwiseAND(F.lit((1 << bits) - 1))
-    words = df.select(F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit")) \
+    places = F.array(*[F.shiftright(key, n).bitwiseAND(F.lit((1 << bits) - 1)) for n in (0, 40 - 27)])
+    place = F.col("place")
+    words = df.select(F.explode(places).alias("place")).select(F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit")) \
         .groupBy("word").agg(F.bit_or(F.call_function("shiftleft", F.col("one"), F.col("bit"))).alias("bits")).toArrow()
     out = np.zeros(1 << (bits - 6), np.uint64)
     out[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.int64).view(np.uint64)
@@ -27,8 +28,11 @@ def bit_filter(df: DataFrame, key: Column, bits: int = 27) -> np.ndarray:
 
 def may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each 64-bit hash may be in a :func:`bit_filter`."""
-    place = hashes & np.uint64(64 * len(words) - 1)
-    return (words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+    found = np.ones(len(hashes), bool)
+    for shift in (0, 40 - 27):
+        place = (hashes >> np.uint64(shift)) & np.uint64(64 * len(words) - 1)
+        found &= (words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
+    return found
 
 
 def rows_by_filter(df: DataFrame, key: str, words: np.ndarray, inside: bool) -> DataFrame:
