@@ -112,7 +112,7 @@ def test_index_upsert_keeps_other_ids_and_batches(spark):
     assert got.count() == 2501
     assert {r.doc_id: r.status for r in got.where(F.col("doc_id").isin("0", "1", "9999")).collect()} == {
         "0": "a", "1": "b", "9999": "c"}
-    current = spark.read.text(f"{index}/_current").first()[0]
+    current = max(r[0] for r in spark.read.text(f"{index}/_current").collect()).split(" ", 1)[1]
     per_file = spark.read.json(current).groupBy(F.input_file_name()).count().agg(F.max("count")).first()[0]
     assert per_file <= 1000
     missing = documents.read_index(spark, scratch_path(spark, "none"), T.StructType([T.StructField("status", T.StringType())]))

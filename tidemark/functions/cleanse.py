@@ -107,8 +107,9 @@ def clean_time(c, fmt: str = TIME_FORMAT, sentinel: str = TIME_SENTINEL, cut: in
 def event_time(c, fmt: str = TIME_FORMAT, sentinel: str = TIME_SENTINEL) -> Column:
     """Mixed event-time text: digits are epoch milliseconds, else a formatted time, else the sentinel."""
     c = col_of(c)
-    # Up to 15 digits: larger values are outside the timestamp range.
-    millis = F.when(c.rlike(DIGITS_ONLY) & (F.length(c) <= 15), F.timestamp_millis(c.try_cast("bigint")))
+    # Timestamps hold microseconds in 64 bits; larger values are outside their range.
+    number = c.try_cast("bigint")
+    millis = F.when(c.rlike(DIGITS_ONLY) & (number <= (2**63 - 1) // 1000), F.timestamp_millis(number))
     return F.coalesce(millis, parse_time_prefix(c, fmt), F.lit(sentinel).cast("timestamp"))
 
 
