@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import emit_rows, runs
 from tidemark.llm.components import connected
+from tidemark.operators.relational import broadcast_if_small
 from tidemark.session import cut_lineage
 
 TABLES = 12
@@ -146,7 +147,7 @@ def near_vectors(rows: DataFrame, least: float = 0.93, tables: int = TABLES, blo
     bucket = ["label", "width", "at", "bucket"]
     full = cut_lineage(spots.groupBy(*bucket).agg(F.count("*").alias("size")).where(F.col("size") > block)
                        .withColumn("blocks", F.ceil(2 * F.col("size") / block)))
-    spots = spots.join(full, bucket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
+    spots = spots.join(broadcast_if_small(full), bucket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
         .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
