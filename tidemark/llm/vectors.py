@@ -1,65 +1,87 @@
-"""Near-duplicate vectors: cross-polytope hashing after fast Hadamard rotations, with verified pairs."""
+"""Near-duplicate vectors: cross-polytope hashing after fast Hadamard rotations, with verified pairs.
+
+Each vector is hashed several times. Hashes of one vector alone are dropped by a filter of fixed size before
+anything is shuffled, so vectors without a neighbour are never moved. Those that share a bucket, directly
+or through others, form a region, in which all pairs are compared in double precision.
+"""
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark.llm.batches import emit_rows, runs
 from tidemark.llm.components import connected
-from tidemark.operators.relational import broadcast_if_small
+from tidemark.llm.sketches import bit_filter, may_contain, repeated_hashes, rows_by_filter
+from tidemark.llm.words import mix
 from tidemark.session import cut_lineage
 
-TABLES = 12
-# Vectors of a bucket that one task compares at a time; larger buckets are joined in pairs of blocks.
-BLOCK = 4096
+# Vectors of a region that one task compares at a time; larger regions are joined in pairs of blocks.
+BLOCK = 1024
+PROBES = 2
 
 
 def _rotate(x: np.ndarray, seed: int) -> np.ndarray:
-    """Pseudo-random rotation of the rows: three rounds of random signs and a Hadamard transform."""
-    signs = np.random.default_rng(seed).choice([-1.0, 1.0], (3, x.shape[1]))
-    for s in signs:
-        x = x * s
-        step = 1
-        while step < x.shape[1]:
-            pairs = x.reshape(len(x), -1, 2, step)
-            x = np.stack((pairs[:, :, 0] + pairs[:, :, 1], pairs[:, :, 0] - pairs[:, :, 1]), axis=2).reshape(x.shape)
-            step *= 2
+    """Pseudo-random rotation of the rows, up to scale: three times random signs and a fast Hadamard transform."""
+    rows, size = x.shape
+    for signs in np.random.default_rng(seed).choice(np.float32([-1, 1]), (3, size)):
+        x, left = x * signs, size
+        while left > 1:  # transform up to three bits of the position and move them to the front
+            step = min(left, 8)
+            small = np.ones((1, 1), np.float32)
+            while len(small) < step:
+                small = np.block([[small, small], [small, -small]])
+            x = (x.reshape(-1, step) @ small).reshape(rows, -1, step).transpose(0, 2, 1).reshape(rows, size)
+            left //= step
     return x
 
 
-def _closest(x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each row's closest and second closest vertex of the cross-polytope."""
-    best = np.argpartition(-np.abs(x), 1, axis=1)[:, :2]
-    size = np.take_along_axis(x, best, axis=1)
-    best = np.where((np.abs(size[:, 0]) < np.abs(size[:, 1]))[:, None], best[:, ::-1], best)
-    vertex = 2 * best + (np.take_along_axis(x, best, axis=1) < 0)
-    return vertex[:, 0], vertex[:, 1]
+def _closest(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each row's closest and second closest vertex of the cross-polytope, and by how much the first is closer."""
+    row, away = np.arange(len(x)), np.abs(x)
+    first = away.argmax(axis=1)
+    most = away[row, first]
+    away[row, first] = -1
+    second = away.argmax(axis=1)
+    return 2 * first + (x[row, first] < 0), 2 * second + (x[row, second] < 0), most - away[row, second]
 
 
-def signatures(x: np.ndarray, tables: int) -> np.ndarray:
-    """(rows, tables, 3): the bucket of each row in each table, and two neighbouring buckets to probe.
+def buckets(x: np.ndarray, count: int) -> np.ndarray:
+    """(rows, hashes): the bucket of each unit vector in each hash table, and its likeliest neighbouring buckets.
 
-    A bucket is a pair of vertices from two rotations; a probe moves one of them to the second closest.
+    A bucket is a vertex from each of several rotations; a probe moves the least certain ones to the second
+    closest. The more vectors there are (``count``), the more rotations and tables are used,
+    so that unrelated vectors seldom meet in a corpus of any size.
     """
     size = 1 << max(1, int(x.shape[1] - 1).bit_length())
-    x = np.pad(x, ((0, 0), (0, size - x.shape[1])))
-    out = np.empty((len(x), tables, 3), np.int32)
-    for t in range(tables):
-        (a, a2), (b, b2) = _closest(_rotate(x, 2 * t)), _closest(_rotate(x, 2 * t + 1))
-        out[:, t] = np.stack((a * 2 * size + b, a2 * 2 * size + b, a * 2 * size + b2), axis=1)
-    return out
-
-
-def _meeting(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The first table, and the smallest bucket in it, where the rows of two signature arrays meet."""
-    most = np.iinfo(np.int32).max
-    met = [np.where((a[:, :, :1] == b).any(axis=2), a[:, :, 0], most), np.where((b[:, :, :1] == a).any(axis=2), b[:, :, 0], most)]
-    bucket = np.minimum(*met)
-    table = (bucket < most).argmax(axis=1)
-    return table, bucket[np.arange(len(a)), table]
+    x = np.pad(x, ((0, 0), (0, size - x.shape[1]))).astype(np.float32)
+    turns = max(2, math.ceil(math.log(1000 * count + 1) / math.log(2 * size)))
+    out, row = [], np.arange(len(x))
+    for table in range(3 * turns):
+        first, second, gap = (np.stack(v, axis=1) for v in zip(*(_closest(_rotate(x, table * turns + k)) for k in range(turns))))
+        order = np.argsort(gap, axis=1)
+        for probe in range(PROBES + 1):
+            vertices = first.copy()
+            if probe:
+                moved = order[:, probe - 1]
+                vertices[row, moved] = second[row, moved]
+            spot = np.full(len(x), table, np.uint64)
+            for k in range(turns):
+                spot = mix((spot << np.uint64(1)) + vertices[:, k].astype(np.uint64) + np.uint64(1))
+            out.append(spot)
+    return np.stack(out, axis=1)
+
+
+def _unit_rows(x: np.ndarray) -> np.ndarray:
+    """Rows of length one in double precision; scaled first, so that squares neither overflow nor vanish."""
+    x = x.astype(np.float64)
+    x = x / np.abs(x).max(axis=1, keepdims=True)
+    return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
 def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
@@ -72,96 +94,101 @@ def _unite(parent: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
             parent[:] = parent[parent]
 
 
-def _join_bucket(table: pa.Table, least: float) -> dict:
-    """For each vector of a bucket (or of two of its blocks) one link to its group and the copies first met here."""
-    column = lambda name: table.column(name).to_numpy()
-    ids, copies, probe, block = column("id"), column("copies"), column("probe"), column("block")
-    x = np.frombuffer(b"".join(v.as_py() for v in table.column("vector")), np.float64).reshape(len(ids), -1)
-    sign = np.frombuffer(b"".join(v.as_py() for v in table.column("signature")), np.int32).reshape(len(ids), -1, 3)
-    at, bucket, low, high = (column(n)[0] for n in ("at", "bucket", "low", "high"))
-    count, parent, own = np.zeros(len(ids), np.int64), np.arange(len(ids)), np.flatnonzero(probe == 0)
-    for begin in range(0, len(own), 256):
-        rows = own[begin:begin + 256]
-        i, j = np.nonzero(x[rows] @ x.T >= least)
-        i = rows[i]
-        keep = (ids[i] != ids[j]) & ((probe[j] > 0) | (i < j)) & (np.minimum(block[i], block[j]) == low) \
-            & (np.maximum(block[i], block[j]) == high)
-        i, j = i[keep], j[keep]
-        _unite(parent, i, j)
-        for k in range(0, len(i), 50_000):
-            a, b = i[k:k + 50_000], j[k:k + 50_000]
-            first, where = _meeting(sign[a], sign[b])
-            a, b = (v[(first == at) & (where == bucket)] for v in (a, b))
-            np.add.at(count, a, copies[b])
-            np.add.at(count, b, copies[a])
-    some = np.flatnonzero((count > 0) | (parent != np.arange(len(ids))))
-    return {"a": ids[some], "b": ids[parent[some]], "n": count[some]}
-
-
-def near_vectors(rows: DataFrame, least: float = 0.93, tables: int = TABLES, block: int = BLOCK) -> DataFrame:
+def _join_cell(table: pa.Table, element: np.dtype, least: float) -> dict:
+    """For each vector of a region (or of two of its blocks) a link to its group and the number of vectors near it."""
+    # A repeated row may come twice.
+    table = table.take(pa.array(np.unique(table.column("key").to_numpy(), return_index=True)[1]))
+    key, ids, copies, block = (table.column(n).to_numpy() for n in ("key", "id", "copies", "block"))
+    x = _unit_rows(np.frombuffer(b"".join(v.as_py() for v in table.column("vector")), element).reshape(len(ids), -1))
+    same_block = table.column("low")[0] == table.column("high")[0]
+    count, parent = np.zeros(len(ids), np.int64), np.arange(len(ids))
+    for begin in range(0, len(ids), 256):
+        rows = np.arange(begin, min(begin + 256, len(ids)))
+        near = x[rows] @ x.T >= least
+        near[rows - begin, rows] = False
+        if not same_block:
+            near &= block[rows][:, None] != block
+        count[rows] = near @ copies
+        i, j = np.nonzero(near)
+        _unite(parent, rows[i], j)
+    some = np.flatnonzero(count)
+    return {"key": key[some], "a": ids[some], "b": ids[parent[some]], "n": count[some]}
+
+
+def near_vectors(rows: DataFrame, least: float = 0.93, block: int = BLOCK) -> DataFrame:
     """Groups of vectors with equal labels and a cosine of at least ``least``.
 
     ``rows`` has ``vec_id``, ``embedding`` and ``label``; other columns are not used. Vectors with a null label, or that
     are null, empty, zero or hold a null or non-finite component, are linked with nothing, as are vectors of different lengths.
-    Equal vectors are hashed once. Candidates share a bucket of one of ``tables`` hash tables,
-    one of them perhaps by a probe; every link is verified in double precision. A bucket of more than
-    ``block`` vectors is joined in pairs of blocks, so none is cut short. Hashing may miss a
-    few links; none below ``least`` is made.
+    Equal vectors are compared once. A region of more than ``block`` vectors is joined in pairs of blocks, so none
+    is cut short. Hashing may miss a few links; none below ``least`` is made.
 
     Returns ``vec_id``, ``n_links`` (other vectors linked directly) and ``component_id``, the smallest id reachable.
     """
-    x = F.col("embedding").cast("array<double>")
+    context = rows.sparkSession.sparkContext
+    single = isinstance(rows.schema["embedding"].dataType.elementType, T.FloatType)
+    element = np.dtype(np.float32 if single else np.float64)
+    x = F.col("embedding").cast("array<float>" if single else "array<double>")
     finite = F.forall(x, lambda v: v.isNotNull() & (F.abs(v) < float("inf")) & ~F.isnan(v)) & F.exists(x, lambda v: v != 0)
     key = F.when(F.coalesce(F.col("label").isNotNull() & finite, F.lit(False)), F.xxhash64("label", "embedding"))
-    keyed = rows.select("vec_id", "label", x.alias("embedding"), key.alias("key"))
-    distinct = cut_lineage(keyed.where("key IS NOT NULL").groupBy("key").agg(
-        F.min("vec_id").alias("id"), F.count("*").alias("copies"), F.first("label").alias("label"), F.first("embedding").alias("embedding")))
-
-    def hashed(part: pa.RecordBatch) -> dict:
-        vectors = part.column("embedding")
+    keyed = rows.select("vec_id", key.alias("key"), F.xxhash64("label", F.size("embedding")).alias("space"), x.alias("embedding"))
+    valid = keyed.where("key IS NOT NULL")
+    copies = cut_lineage(valid.groupBy("key").agg(F.min("vec_id").alias("id"), F.count("*").alias("copies")))
+    count = copies.count()
+
+    def hashed(part: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        """Keys and buckets of the distinct vectors of a slice."""
+        keys, first = np.unique(part.column("key").to_numpy(), return_index=True)
+        part = part.take(pa.array(first))
+        vectors, space = part.column("embedding"), part.column("space").to_numpy().view(np.uint64)
         width = np.diff(vectors.offsets.to_numpy())
-        out = {k: [] for k in ("row", "width", "at", "bucket", "probe", "vector", "signature")}
+        who, spots = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for size in np.unique(width).tolist():
             which = np.flatnonzero(width == size)
-            v = vectors.take(pa.array(which)).flatten().to_numpy().reshape(-1, size)
-            v = v / np.abs(v).max(axis=1, keepdims=True)  # so that squares neither overflow nor vanish
-            v = v / np.linalg.norm(v, axis=1, keepdims=True)
-            sign = signatures(v, tables)
-            bodies, signs = [r.tobytes() for r in v], [r.tobytes() for r in sign]
-            for t in range(tables):
-                for p in range(3):
-                    out["row"].append(which)
-                    out["width"].append(np.full(len(which), size))
-                    out["at"].append(np.full(len(which), t))
-                    out["probe"].append(np.full(len(which), p))
-                    out["bucket"].append(sign[:, t, p])
-                    out["vector"] += bodies
-                    out["signature"] += signs
-        row = pa.array(np.concatenate(out.pop("row")))
-        out = {k: v if k in ("vector", "signature") else np.concatenate(v) for k, v in out.items()}
-        return out | {k: part.column(k).take(row) for k in ("id", "copies", "label")}
-
-    label = distinct.schema["label"].dataType.simpleString()
-    spots = emit_rows(distinct, f"id BIGINT, copies BIGINT, label {label}, width INT, at INT, bucket INT, probe INT, "
-                                "vector BINARY, signature BINARY", hashed)
-    bucket = ["label", "width", "at", "bucket"]
-    full = cut_lineage(spots.groupBy(*bucket).agg(F.count("*").alias("size")).where(F.col("size") > block)
-                       .withColumn("blocks", F.ceil(2 * F.col("size") / block)))
-    spots = spots.join(broadcast_if_small(full), bucket, "left").withColumn("blocks", F.coalesce("blocks", F.lit(1))) \
-        .withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks"))) \
+            found = buckets(_unit_rows(vectors.take(pa.array(which)).flatten().to_numpy().reshape(-1, size)), count)
+            spots.append(mix(found ^ space[which][:, None]).ravel())
+            who.append(np.repeat(keys[which], found.shape[1]))
+        return np.concatenate(who), np.concatenate(spots)
+
+    def meeting(words: np.ndarray) -> DataFrame:
+        """(bucket, key) for the buckets that may be in a filter."""
+        wanted = context.broadcast(words)
+
+        def compute(part: pa.RecordBatch) -> dict:
+            who, spots = hashed(part)
+            kept = may_contain(wanted.value, spots)
+            return {"bucket": spots[kept].view(np.int64), "key": who[kept]}
+
+        return emit_rows(valid.select("key", "space", "embedding"), "bucket BIGINT, key BIGINT", compute)
+
+    repeated = repeated_hashes(valid.select("key", "space", "embedding"), lambda part: hashed(part)[1])
+    shared = cut_lineage(meeting(bit_filter(repeated, F.col("hash"))).groupBy("bucket")
+                         .agg(F.max("key").alias("region"), F.min("key").alias("other")).where("region <> other").select("bucket", "region"))
+    near = meeting(bit_filter(shared, F.col("bucket"))).join(shared, "bucket").select("region", "key").distinct()
+    members = cut_lineage(connected(near).select(F.col("root").alias("region"), F.col("node").alias("key")).join(copies, "key"))
+
+    # One row stands for all equal vectors, so a frequent vector is moved once.
+    row = F.xxhash64("key", "id")
+    stands = rows_by_filter(valid.select("key", F.col("vec_id").alias("id"), "embedding").withColumn("row", row), "row",
+                            bit_filter(members.select(row.alias("row")), F.col("row")), True)
+    vectors = emit_rows(stands.select("key", "id", "embedding"), "key BIGINT, id BIGINT, vector BINARY", lambda part: {
+        "key": part.column("key"), "id": part.column("id"),
+        "vector": [v.values.to_numpy().tobytes() for v in part.column("embedding")]})
+    blocks = members.groupBy("region").agg(F.count("*").alias("size")) \
+        .select("region", F.when(F.col("size") > block, F.ceil(2 * F.col("size") / block)).otherwise(1).alias("blocks"))
+    cell = ["region", "low", "high"]
+    cells = members.join(blocks, "region").join(vectors, ["key", "id"]) \
+        .withColumn("block", F.pmod(F.xxhash64("key"), F.col("blocks"))) \
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1))) \
-        .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-    group = [*bucket, "low", "high"]
+        .select("region", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                "key", "id", "copies", "block", "vector")
 
     def join(batches):
-        for table in runs(batches, group):
-            if table.num_rows > 1:
-                yield pa.RecordBatch.from_pydict(_join_bucket(table, least))
-
-    links = cut_lineage(spots.select(*group, "id", "copies", "probe", "block", "vector", "signature").repartition(*group)
-                        .sortWithinPartitions(*group, "id").mapInArrow(join, "a BIGINT, b BIGINT, n BIGINT"))
-    counts = links.groupBy("a").agg(F.sum("n").alias("n"))
-    names = distinct.select("key", "id", "copies").join(counts, F.col("id") == F.col("a"), "left") \
+        for table in runs(batches, cell):
+            yield pa.RecordBatch.from_pydict(_join_cell(table, element, least))
+
+    links = cut_lineage(cells.repartition(*cell).sortWithinPartitions(*cell).mapInArrow(join, "key BIGINT, a BIGINT, b BIGINT, n BIGINT"))
+    names = copies.join(links.groupBy("key").agg(F.sum("n").alias("n")), "key", "left") \
         .join(connected(links.select("a", "b")), F.col("id") == F.col("node"), "left") \
         .select("key", (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("root", "id").alias("component_id"))
     return keyed.select("vec_id", "key").join(names, "key", "left") \
