@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import append_columns, emit_rows
-from tidemark.llm.sketches import bit_filter, may_contain, rows_by_filter
+from tidemark.llm.sketches import bit_filter, may_contain, repeated_hashes, rows_by_filter
 from tidemark.llm.words import SPACES, byte_table, find_words, window_hashes
 from tidemark.session import cut_lineage
 
@@ -81,17 +81,14 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     context = docs.sparkSession.sparkContext
     docs = docs.select("doc_id", "text")
 
-    def anchors(part: pa.RecordBatch) -> dict:
-        places = _Places(part, window)
-        owner = part.column("doc_id").take(pa.array(places.row[places.anchors]))
-        return {"key": places.anchor_hashes.view(np.int64), "doc": owner}
-
     def shared_keys(rows: DataFrame) -> DataFrame:
         """Keys of more than one document, with the smallest of them."""
         return rows.groupBy("key").agg(F.min("doc").alias("first"), F.max("doc").alias("last")) \
             .where("first <> last").select("key", "first")
 
-    shared = context.broadcast(bit_filter(shared_keys(emit_rows(docs, "key BIGINT, doc BIGINT", anchors)), F.col("key")))
+    # Anchors repeated inside one document pass too; the full windows around them are told apart by document.
+    anchors = repeated_hashes(docs.select("text"), lambda part: _Places(part, window).anchor_hashes)
+    shared = context.broadcast(bit_filter(anchors, F.col("hash")))
 
     def windows(part: pa.RecordBatch) -> dict:
         places = _Places(part, window)
