@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-_SLICE_BYTES = 2 << 20
+_SLICE_BYTES = 1 << 20
 
 
 def slices(batches: Iterator[pa.RecordBatch], limit: int = _SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -18,7 +18,7 @@ def slices(batches: Iterator[pa.RecordBatch], limit: int = _SLICE_BYTES) -> Iter
         rows = batch.num_rows
         step = max(1, int(rows * limit / max(batch.nbytes, 1)))
         for begin in range(0, rows, step):
-            yield from _halved(batch.slice(begin, step), 4 * limit)
+            yield from _halved(batch.slice(begin, step), 2 * limit)
 
 
 def _halved(batch: pa.RecordBatch, limit: int) -> Iterator[pa.RecordBatch]:
