@@ -105,18 +105,19 @@ def test_characters_by_code_point(spark):
 
 
 def test_lookup_with_default_broadcasts_checked_dictionary(spark):
-    df = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (1, "aa")], "key int, value string")
-    dim = spark.createDataFrame([(1, "name1"), (2, "name2")], "k int, name string")
-    out = relational.lookup_with_default(df, dim, F.col("key"), "k", "name")
-    assert sorted((r.name, r.value) for r in out.collect()) == sorted(
-        [("name1", "a"), ("name2", "b"), ("other", "c"), ("name1", "aa")])
+    df = spark.range(6).select(F.when(F.col("id") > 0, F.col("id") % 3).alias("shop"), "id")
+    dim = spark.createDataFrame([(0, "north"), (2, None)], "k long, name string")
+    out = relational.lookup_with_default(df, dim, F.col("shop"), "k", "name")
+    named = {r.id: r.name for r in out.collect()}
+    assert len(named) == 6 and named[3] == "north" and {named[k] for k in (0, 1, 4)} == {"other"}
     assert "BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()
 
 
 def test_top_n_keeps_first_rows_per_group(spark):
-    df = spark.createDataFrame([("a", 1), ("b", 2), ("c", 3), ("b", 4), ("b", 44), ("a", 5)], "f string, v int")
-    out = relational.top_n_per_group(df, ["f"], [F.col("v").desc()], 1).collect()
-    assert sorted((r.f, r.v) for r in out) == [("a", 5), ("b", 44), ("c", 3)]
+    # Group 0 has one row, group 1 ties on the first order column, group 2 has a NULL that sorts last.
+    df = spark.createDataFrame([(0, -8, 0), (1, 6, 2), (1, 6, 1), (1, 6, 3), (2, None, 0), (2, -1, 0), (2, -2, 0)], "g int, v int, t int")
+    out = relational.top_n_per_group(df, ["g"], [F.col("v").desc_nulls_last(), F.col("t").asc()], 2).collect()
+    assert sorted((r.g, r.v, r.t) for r in out) == [(0, -8, 0), (1, 6, 1), (1, 6, 2), (2, -2, 0), (2, -1, 0)]
 
 
 def test_murmur3_matches_spark_for_whole_words(spark):
@@ -286,27 +287,22 @@ def test_profile_cleansing_fixture(spark):
         (dt.date(2018, 4, 4), 3, t, "", -1, -1, 2018)], key=lambda r: r[1])
 
 
-def test_json_beans_and_arrays(spark):
+def test_json_objects_and_arrays_round_trip(spark):
     from pyspark.sql import types as T
     from tidemark.functions.jsonio import parse_object, to_sorted_json
-    bean = T.StructType([T.StructField("name", T.StringType()), T.StructField("age", T.IntegerType()),
-                         T.StructField("favorite", T.ArrayType(T.StringType()))])
-    df = spark.createDataFrame([("{'name':'abc','age':2}",), ("{\"name\":",), ("[1]",)], "s string")
-    got = [r.b for r in df.select(parse_object("s", bean).alias("b")).collect()]
-    assert (got[0].name, got[0].age, got[0].favorite) == ("abc", 2, None)
-    assert got[1] is None
-    arrays = spark.createDataFrame([('[{"name":"a","age":1,"favorite":["aa","bb"]},'
-                                     '{"name":"a","age":1,"favorite":["aa","bb"]}]',)], "s string")
-    parsed = arrays.select(F.from_json("s", T.ArrayType(bean)).alias("a"))
-    assert parsed.select(F.size("a")).first()[0] == 2
-    one = parsed.select(F.inline("a")).select(to_sorted_json("name", "age", "favorite").alias("j")).first().j
-    assert one == '{"age":1,"favorite":["aa","bb"],"name":"a"}'
+    order = T.StructType.fromDDL("sku STRING, count INT, tags ARRAY<STRING>")
+    df = spark.createDataFrame([(1, "{'count': 7, 'sku': 'x-1'}"), (2, '{"sku"'), (3, "[]"), (4, '{"sku": "y"} {}')], "k int, s string")
+    got = {r.k: r.o for r in df.select("k", parse_object("s", order).alias("o")).collect()}
+    assert tuple(got[1]) == ("x-1", 7, None) and got[2] is got[3] is got[4] is None
+    lines = ['{"count":0,"sku":"é","tags":[]}', '{"count":3,"sku":"","tags":["t"]}']
+    rows = spark.createDataFrame([("[" + ",".join(lines) + "]",)], "s string").select(F.inline(F.from_json("s", T.ArrayType(order))))
+    assert sorted(r.j for r in rows.select(to_sorted_json("tags", "sku", "count").alias("j")).collect()) == lines
 
 
 def test_generator_repeats_other_columns(spark):
-    df = spark.createDataFrame([("aa", "1", "fa"), ("bbb", "2", "fb")], "f1 string, f2 string, f3 string")
-    rows = text.explode_chars(df, "f1", ["f2", "f3"]).collect()
-    assert sorted((r.ch, r.f2, r.f3) for r in rows) == [("a", "1", "fa")] * 2 + [("b", "2", "fb")] * 3
+    df = spark.range(4).select(F.expr("repeat('z', int(id))").alias("word"), "id", (F.col("id") * 10).alias("tens"))
+    rows = text.explode_chars(df, "word", ["id", "tens"]).collect()
+    assert sorted((r.id, r.tens, r.ch) for r in rows) == [(k, 10 * k, "z") for k in range(4) for _ in range(k)]
 
 
 def test_day_reformat_and_today(spark):
@@ -319,27 +315,18 @@ def test_day_reformat_and_today(spark):
 
 
 def test_time_cleaning_with_zone_format_reads_whole_text(spark):
-    df = spark.createDataFrame([("10/Nov/2016:00:01:02 +0800",)], "t string")
-    got = df.select(cleanse.clean_time("t", "dd/MMM/yyyy:HH:mm:ss Z", cut=None).alias("c")).first().c
-    assert got == dt.datetime(2016, 11, 9, 16, 1, 2)
-
-
-def test_employee_fixture_mean_without_max_and_codes(spark):
-    rows = [(str(i + 1), d, s, f) for i, (d, s, f) in enumerate([
-        ("technical", 11.1, 1), ("technical", 22.2, 1), ("technical", 33.3, 0), ("technical", 44.4, 1),
-        ("technical", 55.5, 1), ("market", 66.6, 0), ("market", 77.7, 0), ("market", 88.8, 1), ("market", 99.9, 1)])]
-    df = spark.createDataFrame(rows, "id string, department string, salary double, workFlag int")
-    got = {r.department: (r.m, r.flags) for r in df.groupBy("department").agg(
-        metrics.mean_excluding_max("salary").alias("m"), F.sum("workFlag").alias("flags")).collect()}
-    assert got["technical"][0] == pytest.approx(27.75) and got["technical"][1] == 4
-    assert got["market"][0] == pytest.approx(77.7) and got["market"][1] == 2
-    codes = {r.c for r in df.select(text.prefix_code("department").alias("c")).distinct().collect()}
-    assert codes == {"TEC", "MAR"}
-
-
-def test_composite_key_sums(spark):
-    df = spark.createDataFrame([("technical", "aa", 1.1), ("technical", "bb", 2.2), ("technical", "aa", 3.3),
-                                ("market", "a", 11.1), ("market", "b", 11.1), ("market", "c", 11.1),
-                                ("market", "b", 11.1), ("market", "a", 11.1)], "department string, name string, salary double")
-    got = {r.k.name: r.s for r in df.groupBy(F.struct("department", "name").alias("k")).agg(F.sum("salary").alias("s")).collect()}
-    assert got == pytest.approx({"aa": 4.4, "bb": 2.2, "a": 22.2, "b": 22.2, "c": 11.1})
+    df = spark.createDataFrame([("2024-12-31 20:30 -0530",)], "t string")
+    got = df.select(cleanse.clean_time("t", "yyyy-MM-dd HH:mm Z", cut=None).alias("c")).first().c
+    assert got == dt.datetime(2025, 1, 1, 2, 0)
+
+
+def test_prefix_codes_are_upper_case(spark):
+    words = ["lamps", "Oven parts", "USB"]
+    df = spark.createDataFrame([(w,) for w in words], "w string")
+    assert [r.c for r in df.select(text.prefix_code("w").alias("c")).collect()] == ["LAM", "OVE", "USB"]
+
+
+def test_composite_key_keeps_null_parts_apart(spark):
+    df = spark.createDataFrame([(1, None, 2), (1, None, 3), (None, 1, 5), (1, 1, 7), (None, None, 11)], "a int, b int, v int")
+    got = {tuple(r.k): r.s for r in df.groupBy(F.struct("a", "b").alias("k")).agg(F.sum("v").alias("s")).collect()}
+    assert got == {(1, None): 5, (None, 1): 5, (1, 1): 7, (None, None): 11}

@@ -13,6 +13,7 @@ from tidemark.operators.metrics import mean_excluding_max
 from tidemark.operators.relational import number_rows, number_rows_spread, ordered_positions, top_n_per_group
 from tidemark.operators.retention import RETENTION_COLUMNS, active_device_days, daily_retention
 from tidemark.session import cut_lineage, scratch_path, use_utc
+from tidemark.sinks.files import clear_partitions
 from tidemark.sources.tables import read_table
 from pyspark.sql import types as T
 
@@ -58,10 +59,10 @@ def backfill_retention(spark: SparkSession, logs: DataFrame, begin: str, end: st
     """Recompute retention for days in [begin, end) and replace exactly those day partitions.
 
     History before ``begin`` still decides which devices are new. One job covers
-    the whole range; dynamic partition overwrite leaves other days untouched.
+    the whole range; days that no longer have activity are emptied, and days outside it stay.
     """
-    days = retention_of_logs(logs).where(
-        (F.col("stat_date") >= F.lit(begin).cast("date")) & (F.col("stat_date") < F.lit(end).cast("date")))
+    in_range = (F.col("stat_date") >= F.lit(begin).cast("date")) & (F.col("stat_date") < F.lit(end).cast("date"))
+    days = cut_lineage(retention_of_logs(logs.where(F.col("dt") < int(end.replace("-", "")))).where(in_range))
     (days.hint("rebalance", "stat_date").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("stat_date").parquet(metrics_path))
     schema = T.StructType([
@@ -70,9 +71,9 @@ def backfill_retention(spark: SparkSession, logs: DataFrame, begin: str, end: st
         T.StructField("active_retention", T.DoubleType()), T.StructField("new_retention", T.DoubleType()),
         T.StructField("stat_date", T.DateType()),
     ])
-    stored = spark.read.schema(schema).parquet(metrics_path)
-    return stored.where((F.col("stat_date") >= F.lit(begin).cast("date")) & (F.col("stat_date") < F.lit(end).cast("date"))) \
-        .select(*RETENTION_COLUMNS)
+    left = spark.read.schema(schema).parquet(metrics_path).where(in_range).select("stat_date").subtract(days.select("stat_date"))
+    clear_partitions(spark, metrics_path, T.StructType(schema.fields[:-1]), [f"stat_date={r.stat_date}" for r in left.collect()])
+    return spark.read.schema(schema).parquet(metrics_path).where(in_range).select(*RETENTION_COLUMNS)
 
 
 def backfill_retention_range(spark: SparkSession, base: str, begin: str = "2025-03-05", end: str = "2025-03-20") -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import types as T
 
 from tidemark.functions.cleanse import bound_length, clean_time, coerce_number
 from tidemark.functions.text import explode_chars
+from tidemark.sinks.files import clear_partitions
 from tidemark.session import fresh_name, scratch_path, use_utc
 from tidemark.sources.tables import read_table
 
@@ -38,12 +39,17 @@ def load_yearly(spark: SparkSession, rows: DataFrame, root: str, run_day: str, p
     """Route rows to one table per year and replace the run day in each; return that run day.
 
     One write covers every year. Dynamic partition overwrite replaces only the
-    (year, run_day) partitions present, so a re-run leaves one copy and other
-    run days stay. With ``prefix``, each year folder is registered as the
+    (year, run_day) partitions present, and the run day is emptied in years that no
+    longer have rows, so a re-run leaves one copy and other run days stay. With ``prefix``, each year folder is registered as the
     catalog table ``<prefix>_<year>``, partitioned by run day.
     """
     (rows.hint("rebalance", "year").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("year", "run_day").parquet(root))
+    day = F.to_date(F.lit(run_day), "yyyyMMdd")
+    left = spark.read.schema(PROFILE_SCHEMA).parquet(root).where(F.col("run_day") == day).select("year") \
+        .subtract(rows.select("year")).select("year", day.cast("string").alias("day")).collect()
+    clear_partitions(spark, root, T.StructType([f for f in PROFILE_SCHEMA if f.name not in ("year", "run_day")]),
+                     [f"year={r.year}/run_day={r.day}" for r in left])
     stored = spark.read.schema(PROFILE_SCHEMA).parquet(root)
     if prefix:
         for (year,) in stored.select("year").distinct().collect():
@@ -52,7 +58,7 @@ def load_yearly(spark: SparkSession, rows: DataFrame, root: str, run_day: str, p
                       f"level INT, score BIGINT, run_day DATE) USING parquet PARTITIONED BY (run_day) "
                       f"LOCATION '{root}/year={year}'")
             spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
-    return stored.where(F.col("run_day") == F.to_date(F.lit(run_day), "yyyyMMdd")).select(*PROFILE_COLUMNS)
+    return stored.where(F.col("run_day") == day).select(*PROFILE_COLUMNS)
 
 
 def cleanse_and_load_profiles(spark: SparkSession, base: str, run_day: str = "20250301") -> DataFrame:

@@ -6,6 +6,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 
 def export_directory(spark: SparkSession, df: DataFrame, path: str, fmt: str = "csv", options: dict | None = None) -> None:
@@ -25,6 +26,12 @@ def folder_bytes(spark: SparkSession, path: str) -> int:
     return int(sizes or 0)
 
 
+def clear_partitions(spark: SparkSession, root: str, columns: StructType, partitions: list[str]) -> None:
+    """Replace each partition folder (like ``year=2025``) of the files under ``root`` by one without rows."""
+    for partition in partitions:
+        spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{root}/{partition}")
+
+
 def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024,
                   fmt: str = "parquet") -> DataFrame:
     """Rewrite a folder of many small files into ``ceil(bytes / target)`` files in a new folder.

@@ -7,6 +7,7 @@ folder and the table is switched to it, or rows are checkpointed first.
 from __future__ import annotations
 
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,6 +66,23 @@ def save_bucketed(df: DataFrame, name: str, buckets: int, keys: list[str], locat
     return df.sparkSession.table(name)
 
 
+def _partition_columns(spark: SparkSession, table: str) -> list[str]:
+    return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
+
+
+def _point_at(spark: SparkSession, table: str, location: str) -> None:
+    """Make ``location`` the place of the table's files, and of each of its partitions."""
+    spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+    if _partition_columns(spark, table):
+        for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+            pairs = [part.split("=", 1) for part in name.split("/")]
+            spec = ", ".join(f"`{k}` = " + ("NULL" if v in ("null", "__HIVE_DEFAULT_PARTITION__") else "'%s'" % unquote(v).replace("'", "\\'"))
+                             for k, v in pairs)
+            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}/{name}'")
+        spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
+    spark.sql(f"REFRESH TABLE {table}")
+
+
 def switch_to_new_version(spark: SparkSession, table: str, df: DataFrame, root: str) -> DataFrame:
     """Write ``df`` to a new folder under ``root`` and point ``table`` at it.
 
@@ -72,14 +90,16 @@ def switch_to_new_version(spark: SparkSession, table: str, df: DataFrame, root:
     version whole. ``df`` may read the table itself.
     """
     version = f"{root.rstrip('/')}/v-{uuid.uuid4().hex[:12]}"
-    df.write.mode("errorifexists").parquet(version)
+    keys = [k for k in _partition_columns(spark, table) if k in df.columns]
+    df.write.mode("errorifexists").partitionBy(*keys).parquet(version)
     if df.schema == spark.table(table).schema:
-        spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")
-        spark.sql(f"REFRESH TABLE {table}")
+        _point_at(spark, table, version)
     else:
         # A new layout: re-register the (external) table over the new files; the old files stay.
         spark.sql(f"DROP TABLE {table}")
         spark.sql(f"CREATE TABLE {table} USING parquet LOCATION '{version}'")
+        if keys:
+            spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     return spark.table(table)
 
 
@@ -128,9 +148,8 @@ def rename_table(spark: SparkSession, old: str, new: str) -> None:
 
 def relocate_table(spark: SparkSession, table: str, new_location: str) -> None:
     """Copy the table's rows to ``new_location`` and point the table there; the old files stay."""
-    spark.table(table).write.mode("errorifexists").parquet(new_location)
-    spark.sql(f"ALTER TABLE {table} SET LOCATION '{new_location}'")
-    spark.sql(f"REFRESH TABLE {table}")
+    spark.table(table).write.mode("errorifexists").partitionBy(*_partition_columns(spark, table)).parquet(new_location)
+    _point_at(spark, table, new_location)
 
 
 def drop_table(spark: SparkSession, table: str) -> None:
