@@ -293,7 +293,7 @@ def test_json_objects_and_arrays_round_trip(spark):
     order = T.StructType.fromDDL("sku STRING, count INT, tags ARRAY<STRING>")
     df = spark.createDataFrame([(1, "{'count': 7, 'sku': 'x-1'}"), (2, '{"sku"'), (3, "[]"), (4, '{"sku": "y"} {}')], "k int, s string")
     got = {r.k: r.o for r in df.select("k", parse_object("s", order).alias("o")).collect()}
-    assert tuple(got[1]) == ("x-1", 7, None) and got[2] is got[3] is got[4] is None
+    assert (got[1]["sku"], got[1]["count"], got[1]["tags"]) == ("x-1", 7, None) and got[2] is got[3] is got[4] is None
     lines = ['{"count":0,"sku":"é","tags":[]}', '{"count":3,"sku":"","tags":["t"]}']
     rows = spark.createDataFrame([("[" + ",".join(lines) + "]",)], "s string").select(F.inline(F.from_json("s", T.ArrayType(order))))
     assert sorted(r.j for r in rows.select(to_sorted_json("tags", "sku", "count").alias("j")).collect()) == lines
