@@ -55,10 +55,11 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Tabl
 
 
 def append_columns(df: DataFrame, added: str, compute: Callable[[pa.RecordBatch], dict],
-                   drop: tuple[str, ...] = ()) -> DataFrame:
+                   drop: tuple[str, ...] = (), only: Callable[[pa.RecordBatch], np.ndarray] | None = None) -> DataFrame:
     """``df`` with the columns of the DDL ``added``, computed slice by slice; same-named old columns are replaced.
 
-    Columns in ``drop`` can be read by ``compute`` but are not returned.
+    Columns in ``drop`` can be read by ``compute`` but are not returned. With ``only``, rows for which it is false
+    are left out, in the same Python process: a separate step before would need a second one for each task.
 
     ``compute`` gets the rows with all columns of ``df`` and returns a list or Arrow array per added column.
     """
@@ -72,6 +73,8 @@ def append_columns(df: DataFrame, added: str, compute: Callable[[pa.RecordBatch]
 
         arrow = to_arrow_schema(schema)
         for part in slices(batches):
+            if only:
+                part = part.filter(pa.array(only(part)))
             new = compute(part)
             columns = [part.column(n) for n in names] + [new[n] for n in extra.names]
             yield pa.RecordBatch.from_arrays(

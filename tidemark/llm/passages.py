@@ -112,6 +112,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     gone = cut_lineage(emit_rows(docs, "key BIGINT, doc BIGINT, version BIGINT, place INT", repeats).join(first, "key")
                        .where("doc > first").groupBy("doc", "version").agg(F.collect_set("place").alias("places")))
     touched = bit_filter(gone, F.col("version"), 24)
+    changed = context.broadcast(touched)
 
     def finish(part: pa.RecordBatch) -> dict:
         places = part.column("places").to_pylist() if "places" in part.schema.names else [None] * part.num_rows
@@ -121,5 +122,6 @@ def remove_repeated_passages(docs: DataFrame, window: int = 50) -> DataFrame:
     some = rows_by_filter(docs, "version", touched, True).join(
         gone.withColumnsRenamed({"doc": "d", "version": "v"}), (F.col("doc_id") == F.col("d")) & (F.col("version") == F.col("v")), "left").drop("d", "v")
     added = "text STRING, n_words BIGINT, n_removed BIGINT"
-    return append_columns(rows_by_filter(docs, "version", touched, False), added, finish, drop=("version",)) \
+    return append_columns(docs, added, finish, drop=("version",),
+                          only=lambda part: ~may_contain(changed.value, part.column("version").to_numpy().view(np.uint64))) \
         .unionByName(append_columns(some, added, finish, drop=("version", "places")))

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import append_columns, emit_rows, runs
 from tidemark.llm.components import connected
-from tidemark.llm.sketches import bit_filter, may_contain, repeated_hashes, rows_by_filter
+from tidemark.llm.sketches import bit_filter, may_contain, repeated_hashes
 from tidemark.llm.words import SPACES, byte_table, find_words, mix, shingle_sets, window_hashes
 from tidemark.session import cut_lineage
 
@@ -40,12 +40,14 @@ def repeated_shingles(docs: DataFrame, length: int) -> np.ndarray:
     copies = docs.select("doc_id", F.xxhash64("text").alias("t")).withColumn("k", F.xxhash64("doc_id"))
     copies = copies.join(copies.groupBy("t").agg(F.min("k").alias("first"), F.count("*").alias("n")).where("n > 1"), "t") \
         .where("k <> first").select("k")
-    once = rows_by_filter(docs.select("text", F.xxhash64("doc_id").alias("k")), "k", bit_filter(copies, F.col("k")), False)
+    further = docs.sparkSession.sparkContext.broadcast(bit_filter(copies, F.col("k")))
 
     def hashes(part: pa.RecordBatch) -> np.ndarray:
-        return window_hashes(find_words(part.column("text"), byte_table(SPACES, lower=True)).hashes, length)
+        once = ~may_contain(further.value, part.column("k").to_numpy().view(np.uint64))
+        texts = part.column("text").filter(pa.array(once))
+        return window_hashes(find_words(texts, byte_table(SPACES, lower=True)).hashes, length)
 
-    return bit_filter(repeated_hashes(once, hashes), F.col("hash"))
+    return bit_filter(repeated_hashes(docs.select("text", F.xxhash64("doc_id").alias("k")), hashes), F.col("hash"))
 
 
 def _ranked(shingles: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, int]:
