@@ -205,7 +205,7 @@ def test_engagement_report_small_case(spark, tmp_path):
 def test_spread_numbering_splits_a_hot_group(spark):
     rows = [("hot", i % 97, i) for i in range(3000)] + [("cold", 5, 1), ("cold", 5, 2), ("other", 1, 1)]
     df = spark.createDataFrame(rows, "k string, v int, tie int").repartition(6)
-    out = relational.number_rows_spread(df, ["k"], [F.col("v").asc(), F.col("tie").asc()])
+    out = relational.number_rows_spread(df, ["k"], [F.col("v").asc(), F.col("tie").asc()], F.floor(F.col("v") / 10))
     got = out.groupBy("k").agg(F.min("rn").alias("lo"), F.max("rn").alias("hi"), F.count("*").alias("n"),
                                F.count_distinct("rn").alias("d")).collect()
     assert {r.k: (r.lo, r.hi, r.n, r.d) for r in got} == {"hot": (1, 3000, 3000, 3000), "cold": (1, 2, 2, 2),

@@ -4,7 +4,7 @@ import os
 
 from pyspark.sql import functions as F
 
-from tidemark.plans import activity, channels, usage, warehouse
+from tidemark.plans import activity, channels, snapshots, usage, warehouse
 
 
 def _plan(df) -> str:
@@ -62,3 +62,25 @@ def test_subtotal_pv_uv_needs_no_distinct_rewrite(spark, data_dir):
     plan = _plan(channels.channel_pv_uv_report(spark, os.path.join(data_dir, "sf0.01")))
     assert plan.count("Expand") == 1
     assert "BroadcastHashJoin" in plan
+
+
+def test_numbering_a_busy_device_needs_no_global_sort(spark, data_dir):
+    assert "rangepartitioning" not in _plan(activity.number_events_per_device(spark, os.path.join(data_dir, "sf0.01")))
+
+
+def test_sql_table_function_runs_without_python(spark, data_dir):
+    plan = _plan(usage.dimension_report_udtf(spark, os.path.join(data_dir, "sf0.01")))
+    assert "Python" not in plan and "UDTF" not in plan
+
+
+def test_day_of_a_snapshot_roll_reaches_the_scan(spark, data_dir):
+    logs = spark.read.parquet(os.path.join(data_dir, "sf0.01", "app_logs.parquet"))
+    assert "EqualTo(dt,20250310)" in _plan(snapshots.active_on(logs, "20250310"))
+
+
+def test_bucketed_table_has_one_file_per_bucket(spark):
+    from tidemark.session import fresh_name, scratch_path
+    from tidemark.warehouse import tables
+    name = fresh_name("bucketed")
+    saved = tables.save_bucketed(spark.range(0, 5000, 1, 12), name, 8, ["id"], scratch_path(spark, name))
+    assert saved.count() == 5000 and len(saved.inputFiles()) == 8

@@ -139,3 +139,15 @@ def test_accumulate_counters_adds_absent_keys_as_zero(spark):
     tables.create_table_as(current, name, f"{root}/v-initial")
     out = tables.accumulate_counters(spark, name, deltas, "metric_key", "value", root)
     assert sorted(map(tuple, out.collect())) == [("k1", 2), ("k2", 6), ("k3", 4)]
+
+
+def test_snapshot_chain_ignores_activity_outside_its_days(spark):
+    from tidemark.operators.retention import snapshot_history
+    known = spark.createDataFrame([("a", "20250201", "20250101"), ("b", "20250202", "20250102")], "imei string, actiondate string, newdate string")
+    active = spark.createDataFrame([("a", "20250303"), ("c", "20250228"), ("c", "20250302"), ("c", "20250302"), ("d", "20250309")],
+                                   "imei string, day string")
+    got = sorted(map(tuple, snapshot_history(known, active, ["20250303", "20250301", "20250302"]).collect()))
+    assert got == [
+        ("a", "20250201", "20250101", "20250301"), ("a", "20250201", "20250101", "20250302"), ("a", "20250303", "20250101", "20250303"),
+        ("b", "20250202", "20250102", "20250301"), ("b", "20250202", "20250102", "20250302"), ("b", "20250202", "20250102", "20250303"),
+        ("c", "20250302", "20250302", "20250302"), ("c", "20250302", "20250302", "20250303")]

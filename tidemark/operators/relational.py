@@ -51,25 +51,19 @@ def number_rows(df: DataFrame, partition: list, order: list, name: str = "rn") -
     return df.withColumn(name, F.row_number().over(w))
 
 
-def number_rows_spread(df: DataFrame, partition: list[str], order: list, name: str = "rn") -> DataFrame:
+def number_rows_spread(df: DataFrame, partition: list[str], order: list, slot: Column, name: str = "rn") -> DataFrame:
     """Number rows 1..n inside each group without sorting a whole group in one task.
 
-    A global sort on (group, order) is range-partitioned, so a group holding a
-    large share of the rows is spread over several tasks. The sorted rows are
-    checkpointed; each (task partition, group) piece then gets its offset from a
-    small table of piece sizes (one row per piece), and a row's number is that
-    offset plus its index inside the piece. Group keys must not be NULL.
+    ``slot`` cuts each group into runs along ``order``, for example by hour: rows of a smaller slot come first.
+    Rows are numbered inside their run; the sizes of the earlier runs, one small row each, are added.
+    Neither the group's keys nor the slot may be NULL.
     """
-    sorted_rows = cut_lineage(df.orderBy(*[F.col(c).asc() for c in partition], *order))
-    tagged = sorted_rows.withColumn("_mid", F.monotonically_increasing_id()) \
-        .withColumn("_pid", F.shiftright("_mid", 33))
-    pieces = tagged.groupBy("_pid", *partition).agg(F.min("_mid").alias("_first"), F.count("*").alias("_n"))
-    before = Window.partitionBy(*partition).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("_pid", *partition, "_first",
-                            F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
-    out = tagged.join(broadcast_if_small(offsets), ["_pid", *partition])
-    return out.withColumn(name, (F.col("_offset") + F.col("_mid") - F.col("_first") + 1).cast("int")) \
-        .drop("_mid", "_pid", "_first", "_offset")
+    rows = df.withColumn("_slot", slot)
+    before = Window.partitionBy(*partition).orderBy("_slot").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy(*partition, "_slot").agg(F.count("*").alias("_n")) \
+        .select(*partition, "_slot", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))
+    return number_rows(rows, [*partition, "_slot"], order, name).join(offsets, [*partition, "_slot"]) \
+        .withColumn(name, (F.col(name) + F.col("_offset")).cast("int")).drop("_slot", "_offset")
 
 
 def top_n_per_group(df: DataFrame, partition: list, order: list, n: int, name: str = "rank") -> DataFrame:
@@ -103,8 +97,3 @@ def ordered_positions(df: DataFrame, order: list, name: str = "pos") -> DataFram
     pid = F.shiftright(mid, 33)
     index = mid - F.shiftleft(pid, 33)
     return sorted_rows.withColumn(name, (offset_map[pid] + index + 1).cast("int"))
-
-
-def hash_bucket(c, n: int) -> Column:
-    """Non-negative bucket of Spark's 32-bit Murmur3 hash (seed 42)."""
-    return F.pmod(F.hash(c), F.lit(n))

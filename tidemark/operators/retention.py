@@ -84,28 +84,28 @@ def snapshot_history(initial: DataFrame, device_day_keys: DataFrame, days: list[
     """Every day's snapshot in one pass, equal to rolling ``initial`` day by day over ``days``.
 
     ``device_day_keys`` holds (imei, day) activity pairs as ``yyyyMMdd`` text;
-    repeats do not matter. Each device keeps the sorted set of its active days (bounded by the
-    number of calendar days), enters the history on its first day and, for each
-    later day D, its last active day up to D is read from that set.
+    repeats do not matter, and activity on other days is left out. Each device keeps the sorted set of its active
+    days (bounded by the number of days). Each of them is the last active day until the next one, so
+    the work grows with the rows returned.
     """
     days = sorted(days)
-    per_device = (device_day_keys.groupBy("imei")
-                  .agg(F.array_sort(F.collect_set("day")).alias("_days")))
-    init = initial.select("imei", F.col("actiondate").alias("_a0"), F.col("newdate").alias("_n0"),
-                          F.lit(True).alias("_known"))
-    devices = init.join(per_device, "imei", "full") \
-        .withColumn("_known", F.coalesce(F.col("_known"), F.lit(False)))
-    devices = devices.withColumn("_entry", F.when(F.col("_known"), F.lit(days[0])).otherwise(F.col("_days")[0]))
     all_days = F.array(*[F.lit(d) for d in days])
-    exploded = devices.select(
-        "imei", "_a0", "_n0", "_days", "_known",
-        F.explode(F.filter(all_days, lambda d: d >= F.col("_entry"))).alias("dt"),
-    )
-    last_active = F.array_max(F.filter(F.coalesce("_days", F.array().cast("array<string>")),
-                                       lambda x: x <= F.col("dt")))
-    return exploded.select(
+    places = device_day_keys.sparkSession.range(1).select(F.posexplode(all_days).alias("_place", "day"))
+    active = device_day_keys.join(F.broadcast(places), "day") \
+        .groupBy("imei").agg(F.array_sort(F.collect_set("_place")).alias("_active"))
+    init = initial.select("imei", F.col("actiondate").alias("_a0"), F.col("newdate").alias("_n0"), F.lit(True).alias("_known"))
+    first = F.get("_active", F.lit(0))
+    # -1 stands for the stored last active day of a known device, until it is active again.
+    begins = F.when(F.col("_active").isNull(), F.array(F.lit(-1))) \
+        .when(F.col("_known") & (first > 0), F.concat(F.array(F.lit(-1)), "_active")).otherwise(F.col("_active"))
+    devices = init.join(active, "imei", "full").withColumn("_begins", begins)
+    runs = F.transform("_begins", lambda begin, i: F.struct(
+        begin.alias("begin"), F.coalesce(F.get("_begins", i + 1), F.lit(len(days))).alias("end")))
+    listed = devices.select("imei", "_a0", "_n0", "_known", first.alias("_first"), F.explode(runs).alias("_run")) \
+        .select("*", F.explode(F.sequence(F.greatest("_run.begin", F.lit(0)), F.col("_run.end") - 1)).alias("_place"))
+    return listed.select(
         "imei",
-        F.coalesce(last_active, F.col("_a0")).alias("actiondate"),
-        F.when(F.col("_known"), F.col("_n0")).otherwise(F.col("_days")[0]).alias("newdate"),
-        "dt",
+        F.when(F.col("_run.begin") < 0, F.col("_a0")).otherwise(F.get(all_days, F.col("_run.begin"))).alias("actiondate"),
+        F.when(F.col("_known"), F.col("_n0")).otherwise(F.get(all_days, F.col("_first"))).alias("newdate"),
+        F.get(all_days, F.col("_place")).alias("dt"),
     )

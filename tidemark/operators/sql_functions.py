@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pandas as pd
 from pyspark.sql import SparkSession
-from pyspark.sql.functions import pandas_udf, udtf
+from pyspark.sql.functions import pandas_udf
 
 from tidemark.operators.metrics import ALL
 
@@ -49,23 +49,20 @@ def register_mean_excluding_max(spark: SparkSession) -> None:
     spark.udf.register("mean_excluding_max", pandas_udf(_mean_excluding_max, "array<double>"))
 
 
-class SubtotalLevels:
-    """Expand one (product, channel, browser) row to its six subtotal levels.
-
-    Channel is broken out only under a concrete product; browser is free.
-    """
-
-    def eval(self, product: str, channel: str, browser: str):
-        yield product, channel, browser, 0
-        yield product, channel, ALL, 1
-        yield product, ALL, browser, 2
-        yield product, ALL, ALL, 3
-        yield ALL, ALL, browser, 6
-        yield ALL, ALL, ALL, 7
+# Channel is broken out only under a concrete product; browser is free.
+SUBTOTAL_LEVELS_DDL = f"""
+CREATE OR REPLACE TEMPORARY FUNCTION subtotal_levels(product STRING, channel STRING, agent STRING)
+RETURNS TABLE (product_id STRING, p2 STRING, browser STRING, grouping_id INT)
+RETURN SELECT inline(array(
+  named_struct('product_id', product, 'p2', channel, 'browser', agent, 'level', 0),
+  named_struct('product_id', product, 'p2', channel, 'browser', '{ALL}', 'level', 1),
+  named_struct('product_id', product, 'p2', '{ALL}', 'browser', agent, 'level', 2),
+  named_struct('product_id', product, 'p2', '{ALL}', 'browser', '{ALL}', 'level', 3),
+  named_struct('product_id', '{ALL}', 'p2', '{ALL}', 'browser', agent, 'level', 6),
+  named_struct('product_id', '{ALL}', 'p2', '{ALL}', 'browser', '{ALL}', 'level', 7)))
+"""
 
 
 def register_subtotal_levels(spark: SparkSession) -> None:
-    """``subtotal_levels(product, channel, browser)``: a table function for ``LATERAL`` use in SQL."""
-    levels = udtf(SubtotalLevels, returnType="product_id string, p2 string, browser string, grouping_id int",
-                  useArrow=True)
-    spark.udtf.register("subtotal_levels", levels)
+    """``subtotal_levels(product, channel, browser)``: a row's six subtotal levels, for ``LATERAL`` use in SQL."""
+    spark.sql(SUBTOTAL_LEVELS_DDL)

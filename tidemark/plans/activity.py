@@ -103,12 +103,16 @@ def _upload():
     return whole_number("uploadtime")
 
 
+HOUR_MILLIS = 3_600_000
+
+
 def number_events_per_device(spark: SparkSession, base: str) -> DataFrame:
     """Number each device's rows from 1 in upload-time order; a busy device is spread over several tasks."""
     logs = app_logs(spark, base).where(F.col("imei").isNotNull())
     order = [_upload().asc_nulls_last(), F.col("timestamp").asc_nulls_first(), F.col("actiontype").asc_nulls_first(),
              F.col("pagetype").asc_nulls_first(), F.col("uploadtime").asc_nulls_first()]
-    out = number_rows_spread(logs.select("imei", "uploadtime", "timestamp", "actiontype", "pagetype"), ["imei"], order)
+    out = number_rows_spread(logs.select("imei", "uploadtime", "timestamp", "actiontype", "pagetype"), ["imei"], order,
+                             F.coalesce(F.floor(_upload() / HOUR_MILLIS), F.lit(2**63 - 1)))
     return out.select("imei", "uploadtime", "timestamp", "actiontype", "pagetype", F.col("rn").cast("int"))
 
 

@@ -114,6 +114,11 @@ def activity_day_keys(logs: DataFrame, activity: str = "view", distinct: bool =
     return pairs.distinct() if distinct else pairs
 
 
+def active_on(logs: DataFrame, day_key: str) -> DataFrame:
+    """Devices active on one day; the day is compared as stored, so the scan skips other days."""
+    return activity_day_keys(logs.where(F.col("dt") == int(day_key))).select("imei")
+
+
 def latest_snapshot_before(snapshot: DataFrame, day_key: str) -> DataFrame:
     """Rows of the latest snapshot day before ``day_key``; empty when there is none."""
     earlier = snapshot.where(F.col("dt") < day_key)
@@ -134,7 +139,7 @@ def read_snapshot(spark: SparkSession, table_path: str) -> DataFrame:
 def roll_day(spark: SparkSession, table_path: str, logs: DataFrame, day_key: str) -> DataFrame:
     """Roll the stored snapshot to ``day_key`` and write that one partition; re-running gives the same rows."""
     previous = latest_snapshot_before(read_snapshot(spark, table_path), day_key)
-    active = activity_day_keys(logs).where(F.col("day") == day_key).select("imei")
+    active = active_on(logs, day_key)
     rolled = cut_lineage(roll_snapshot(previous, active, day_key))
     write_snapshot_days(rolled, table_path)
     return read_snapshot(spark, table_path).where(F.col("dt") == day_key)
@@ -175,6 +180,7 @@ def write_snapshot_chain(spark: SparkSession, table_path: str, logs: DataFrame,
     # Checkpointed so the write below does not overwrite a path its own input still reads.
     initial = cut_lineage(latest_snapshot_before(read_snapshot(spark, table_path), days[0])
                           .select("imei", "actiondate", "newdate"))
+    logs = logs.where(F.col("dt").between(int(days[0]), int(days[-1])))
     history = snapshot_history(initial, activity_day_keys(logs, distinct=False), days)
     write_snapshot_days(history, table_path)
     return days

@@ -39,7 +39,10 @@ def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int = 1
     Rows are kept (their order is not); the source folder is only read.
     """
     n = max(1, math.ceil(folder_bytes(spark, src) / target_bytes))
-    spark.read.format(fmt).load(src).repartition(n).write.mode("errorifexists").format(fmt).save(dst)
+    rows = spark.read.format(fmt).load(src)
+    # Whole input splits are put together; only a target below the split size needs a shuffle.
+    merged = rows.coalesce(n) if rows.rdd.getNumPartitions() >= n else rows.repartition(n)
+    merged.write.mode("errorifexists").format(fmt).save(dst)
     return spark.read.format(fmt).load(dst)
 
 

@@ -58,8 +58,11 @@ def create_table_as(df: DataFrame, name: str, location: str) -> DataFrame:
 
 def save_bucketed(df: DataFrame, name: str, buckets: int, keys: list[str], location: str,
                   sort_by: list[str] | None = None) -> DataFrame:
-    """Hash-bucket the rows on ``keys`` (recorded in the catalog), optionally sorted in each bucket."""
-    w = df.write.mode("errorifexists").option("path", location).bucketBy(buckets, *keys)
+    """Hash-bucket the rows on ``keys`` (recorded in the catalog), optionally sorted in each bucket.
+
+    Rows are first dealt out by bucket, so each bucket is one file.
+    """
+    w = df.repartition(buckets, *keys).write.mode("errorifexists").option("path", location).bucketBy(buckets, *keys)
     if sort_by:
         w = w.sortBy(*sort_by)
     w.saveAsTable(name)
