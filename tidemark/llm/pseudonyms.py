@@ -13,14 +13,18 @@ from pyspark.sql import functions as F
 ROUNDS = 8
 _OCTET = r"(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[1-9]?[0-9])"
 _LOCAL = r"""[^\s@<>()\[\]",;:|]"""
+_GAP = r"[ \u00A0\u202F./()-]{0,3}"
+_DATE = r"(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}|[0-9]{2}/[0-9]{2}/[0-9]{4})"
+# The codes of one and two digits; all others have three.
+_COUNTRY = r"^\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3})"
 # Kinds in order of precedence where two could start at the same character.
 PATTERNS = {
     "email": rf"(?<!{_LOCAL}){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++",
     "ip": rf"(?<![0-9A-Za-z.])(?:{_OCTET}\.){{3}}{_OCTET}(?![0-9A-Za-z]|\.[0-9])",
-    "phone": r"(?<![0-9A-Za-z+])(?:\+[0-9]{1,3}[ .-]?)?(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,4}(?![0-9A-Za-z])"
-             r"|\+[0-9]{8,15}(?![0-9A-Za-z])",
-    "date": r"(?<![0-9A-Za-z])(?:[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{4}/[0-9]{2}/[0-9]{2}|[0-9]{2}\.[0-9]{2}\.[0-9]{4}"
-            r"|[0-9]{2}/[0-9]{2}/[0-9]{4})(?![0-9A-Za-z])",
+    # With a plus sign 8 to 15 digits in any groups, of which North American numbers have 11; a date behind the number is not part of it.
+    "phone": rf"(?<![0-9A-Za-z+])(?:\+1(?:{_GAP}[0-9]){{10}}|\+[0-9](?:{_GAP}[0-9]){{7}}(?:{_GAP}(?!{_DATE})[0-9]){{0,7}}"
+             r"|(?:\([0-9]{2,4}\) ?|[0-9]{3}[ .-])[0-9]{3,4}[ .-][0-9]{3,4})(?![0-9A-Za-z])",
+    "date": rf"(?<![0-9A-Za-z]){_DATE}(?:(?![0-9A-Za-z])|(?=[Tt][0-9]{{2}}))",
     "ssn": r"(?<![0-9A-Za-z-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9A-Za-z-])",
     "card": r"(?<![0-9A-Za-z])(?:[0-9]{13,19}|[0-9]{4}([ -])[0-9]{4}\1[0-9]{4}\1[0-9]{4}|[0-9]{4}([ -])[0-9]{6}\2[0-9]{5})(?![0-9A-Za-z])",
 }
@@ -89,7 +93,7 @@ def _pseudonym(found: Column, key: str) -> Column:
     octets = F.split(found, r"\.")
     address = permute(F.aggregate(octets, F.lit(0).cast("long"), lambda n, o: n * 256 + o.cast("long")), F.lit(1 << 16), F.lit(1 << 16), key, "ip")
     card = _permute_digits(F.substring(digits, 1, F.length(digits) - 1), key, "card")
-    country = F.regexp_extract(found, r"^\+[0-9]{1,3}(?=[ .(-])", 0)
+    country = F.regexp_extract(found, _COUNTRY, 0)
     phone = F.substring(found, F.length(country) + 1, F.length(found))
     dates = []
     for pattern in DATE_FORMATS:
@@ -111,7 +115,8 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
 
     E-mail addresses, IPv4 addresses, phone numbers, social security numbers, payment card numbers with a right
     check digit, and dates from 1900 to 2099 are replaced; numbers and dates stay valid in their own
-    format, and a phone number keeps its country code. Anything that fails validation stays as it is.
+    format, and a phone number keeps its country code. Phone numbers are found with a country code in any grouping,
+    and without one where they are written like (523) 555-1055 or 523-555-1055. Anything that fails validation stays as it is.
     A null text stays null with 0 replacements. A column named ``n_replaced`` is replaced, all others are kept.
     """
     # Only the last pattern has groups, so its references hold in the alternation too.
