@@ -29,9 +29,8 @@ def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold ten consecutive words of a benchmark item."""
-    marked = benchmarks.mark_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
-    return marked.where(F.size("hit_words") == 0).select(docs.columns)
+    """Drop documents that hold ten consecutive words of a benchmark item, or several shorter texts of one item."""
+    return benchmarks.without_benchmark_text(docs, read_table(spark, sf_dir, "benchmark"))
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

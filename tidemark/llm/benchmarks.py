@@ -12,7 +12,7 @@ from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import append_columns
@@ -121,3 +121,42 @@ def mark_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, tex
         part = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(groups)) == group)
         out = _scan(out, text, [tuple(r) for r in part.toLocalIterator()], window)
     return out
+
+
+def _text_codes(items: DataFrame, window: int) -> DataFrame:
+    """The distinct texts that can count, with an id that tells what a match of each is worth.
+
+    A text of ``window`` words or more has the id "full". A shorter one has "item text words", and is left out
+    where it lies within another text of its item.
+    """
+    ascii_lower = F.translate("text", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    words = F.regexp_extract_all(ascii_lower, F.lit(r"[0-9a-z[^\x00-\x7F]]+"), F.lit(0))
+    texts = items.select("item_id", words.alias("words")).where(F.size("words") > 0) \
+        .select("item_id", F.concat(F.lit(" "), F.array_join("words", " "), F.lit(" ")).alias("text"), F.size("words").alias("n")).distinct()
+    full = texts.where(F.col("n") >= window).select(F.lit("full").alias("item_id"), "text")
+    others = texts.where("item_id IS NOT NULL").groupBy("item_id").agg(F.collect_list("text").alias("others")).where(F.size("others") > 1)
+    inside = F.exists("others", lambda o: (o != F.col("text")) & F.contains(o, F.col("text")))
+    short = texts.where(F.col("n") < window).join(others, "item_id").where(~inside)
+    return full.union(short.select(F.concat_ws(" ", F.xxhash64("item_id"), F.xxhash64("text"), "n"), "text"))
+
+
+def without_benchmark_text(docs: DataFrame, items: DataFrame, window: int = 10, least: int = 5) -> DataFrame:
+    """``docs`` without those that hold ``window`` consecutive words of a benchmark item.
+
+    ``items`` has the columns ``item_id`` and ``text``; the rows with one id are the texts of one item, such as a question
+    and its answer. A text of fewer than ``window`` words, which any document may hold by chance, counts only
+    where the document holds another short text of the same item too, and both have ``least`` words together.
+    """
+    marked = mark_benchmark_text(docs, _text_codes(items, window), window)
+    start = F.struct(F.lit("").alias("item"), F.lit(0).alias("texts"), F.lit(0).alias("words"), F.lit(False).alias("found"))
+
+    def add(done: Column, code: Column) -> Column:
+        """Ids are sorted, so the texts of an item follow each other."""
+        item, n = F.substring_index(code, " ", 1), F.substring_index(code, " ", -1).cast("int")
+        same = item == done["item"]
+        texts, words = F.when(same, done["texts"]).otherwise(0) + 1, F.when(same, done["words"]).otherwise(0) + n
+        return F.struct(item.alias("item"), texts.alias("texts"), words.alias("words"),
+                        (done["found"] | ((texts > 1) & (words >= least))).alias("found"))
+
+    short = F.filter("item_ids", lambda code: code != "full")
+    return marked.where(~F.array_contains("item_ids", "full") & ~F.aggregate(short, start, add, lambda done: done["found"])).select(docs.columns)
