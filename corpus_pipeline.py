@@ -34,7 +34,11 @@ def drop_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace every credential by a mark; documents without one stay as they are."""
+    """Replace every credential by a mark; documents without one stay as they are.
+
+    Widely copied examples are replaced too, and so is prose of the same form, such as "secret: always". Many owners
+    do not prove that a credential is harmless, as a leaked one is copied as well, and a lost word costs less than a secret kept.
+    """
     found = secrets.find_secrets(docs).where(F.size("spans") > 0).distinct() \
         .select(F.col("doc_id").alias("d"), "text_hash", "spans")
     marked = docs.join(found, (F.col("doc_id") == F.col("d")) & (F.xxhash64("text") == F.col("text_hash")), "left")
