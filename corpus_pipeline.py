@@ -41,7 +41,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     """
     found = secrets.find_secrets(docs).where(F.size("spans") > 0).distinct() \
         .select(F.col("doc_id").alias("d"), "text_hash", "spans")
-    marked = docs.join(found, (F.col("doc_id") == F.col("d")) & (F.xxhash64("text") == F.col("text_hash")), "left")
+    marked = docs.join(found, F.col("doc_id").eqNullSafe(F.col("d")) & (F.xxhash64("text") == F.col("text_hash")), "left")
     text = F.when(F.col("spans").isNull(), F.col("text")).otherwise(secrets.redact(F.col("text"), F.col("spans")))
     return marked.withColumn("text", text) \
         .withColumn("n_chars", F.when(F.col("spans").isNull(), F.col("n_chars")).otherwise(F.length("text"))).select(docs.columns)
@@ -49,8 +49,13 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the source mix takes, with ``taken``, the words to take from each, repeats counted."""
-    taken = mixing.mix_sources(docs, SOURCE_WEIGHTS).where("taken > 0").groupBy("doc_id").agg(F.max("taken").alias("taken"))
-    return docs.join(taken, "doc_id").select(*docs.columns, "taken")
+    # Documents without an id are told apart by their source and size; of those equal in both, each gets the most taken from one.
+    taken = mixing.mix_sources(docs, SOURCE_WEIGHTS).withColumn("size", F.when(F.col("doc_id").isNull(), F.col("size"))) \
+        .groupBy(F.col("doc_id").alias("d"), F.when(F.col("doc_id").isNull(), F.col("source")).alias("s"), F.col("size").alias("n")) \
+        .agg(F.max("taken").alias("taken")).where("taken > 0")
+    size, source = (F.when(F.col("doc_id").isNull(), c) for c in (mixing.word_count(F.col("text")), F.col("source")))
+    return docs.join(taken, F.col("doc_id").eqNullSafe(F.col("d")) & source.eqNullSafe(F.col("s")) & size.eqNullSafe(F.col("n"))) \
+        .select(*docs.columns, "taken")
 
 
 STAGES = [

@@ -13,3 +13,15 @@ def test_short_benchmark_texts_count_only_together(spark, tmp_path):
     kept = corpus_pipeline.drop_benchmark_text(spark, docs, str(tmp_path))
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == list(range(len(clean)))
+
+
+def test_documents_without_an_id_are_redacted_and_kept(spark):
+    # The credentials are made up.
+    rows = [(None, "password: abcdef123 one", "a", 23), (None, "token = zyxwvu987 two three", "b", 27), (None, "no credential here at all", None, 25), (7, "password: abcdef123", "a", 19)]
+    docs = spark.createDataFrame(rows, "doc_id BIGINT, text STRING, source STRING, n_chars INT")
+    clean = corpus_pipeline.redact_secrets(spark, docs, "")
+    want = {(None, "<secret> one"), (None, "<secret> two three"), (None, "no credential here at all"), (7, "<secret>")}
+    assert {(r["doc_id"], r["text"]) for r in clean.collect()} == want
+    mixed = corpus_pipeline.mix(spark, clean, "").collect()
+    assert len(mixed) == len({r["text"] for r in mixed}) and {None, "a", "b"} == {r["source"] for r in mixed}
+    assert all(0 < r["taken"] <= 3 * len(r["text"].split()) for r in mixed)
