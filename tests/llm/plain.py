@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+from collections import Counter
 
 ODD_TEXTS = [None, "", " \t\n\r\v\f ", "a", "…", "A b C d", "é è ü ß 漢字 emoji 😀 end", "x" * 5000,
              " not a separator ", "tail space ", "\x1cfile separator", "0 1 2 3 4 5 6 7 8 9 10 11"]
@@ -91,3 +92,33 @@ def without_repeats(docs: list[tuple], window: int = 50) -> dict:
                 gone.update(range(k, k + window))
         out[d] = (len(w), len(gone), sha256(" ".join(x for k, x in enumerate(w) if k not in gone)))
     return out
+
+
+def token_pairs(texts: list[str | None], encode_a, encode_b) -> tuple[list[tuple], dict]:
+    """Per text its measures, and the count of each pair (b, a); each encoder returns (id, bytes) for every token."""
+    def spans(tokens):
+        at = 0
+        for k, body in tokens:
+            yield at, at + len(body), k
+            at += len(body)
+
+    linked, cut = [], []
+    for text in texts:
+        whole = b" " + (text or "").encode()
+        a, b = (list(encode(text)) if text else [] for encode in (encode_a, encode_b))
+        if any(b"".join(body for _, body in side) != whole for side in (a, b)):
+            a, b = [], []
+        a, b = list(spans(a)), list(spans(b))
+        linked.append([(y[2], x[2]) for x in a for y in b if x[0] < y[1] and y[0] < x[1]])
+        ends = sorted({x[1] for x in a} & {y[1] for y in b})
+        groups, begin = [], 0
+        for end in ends:
+            groups.append("|".join(",".join(str(k) for i, j, k in side if begin <= i and j <= end) for side in (a, b)))
+            begin = end
+        cut.append((len(a), len(b), len(groups), sha256(";".join(groups)) if groups else ""))
+    counts = Counter(pair for links in linked for pair in links)
+    most = {}
+    for (b, _), n in counts.items():
+        most[b] = max(most.get(b, 0), n)
+    return [(*c[:3], len(links), sum(counts[p] == most[p[0]] for p in links), sum(counts[p] for p in links), c[3])
+            for c, links in zip(cut, linked)], counts

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import benchmarks, languages, mixing, passages, pseudonyms, secrets, similar_texts, vectors, web_archive
+from tidemark.llm import benchmarks, languages, mixing, passages, pseudonyms, secrets, similar_texts, token_alignment, vectors, web_archive
 from tidemark.session import cut_lineage, scratch_path
 from tidemark.sources.tables import read_table
 
@@ -86,3 +86,9 @@ def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
     """Every document with its personal data replaced by keyed pseudonyms of the same format."""
     docs = read_table(spark, base, "documents").select("doc_id", "text")
     return pseudonyms.pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, "for trial runs only"))
+
+
+def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
+    """How a byte-level and a sentence-piece tokenizer cut each document, and how usual their token pairs are in the corpus."""
+    rows, _ = token_alignment.align_tokenizers(read_table(spark, base, "documents"))
+    return rows
