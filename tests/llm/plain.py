@@ -122,3 +122,27 @@ def token_pairs(texts: list[str | None], encode_a, encode_b) -> tuple[list[tuple
         most[b] = max(most.get(b, 0), n)
     return [(*c[:3], len(links), sum(counts[p] == most[p[0]] for p in links), sum(counts[p] for p in links), c[3])
             for c, links in zip(cut, linked)], counts
+
+
+def collocations(docs: list[tuple], least: int, top: int) -> set[tuple]:
+    """(lang, rank, phrase, a, l, r, n, score) from (text, lang)."""
+    counts, totals = {}, Counter()
+    for text, lang in docs:
+        lang = lang or "und"
+        for piece in re.split("[.,;:!?\\x0A-\\x0D]", (text or "").translate(_LOWER)):
+            w = words(piece, r"[^\x20\x09]+")
+            totals[lang] += len(w)
+            for k in range(1, 6):
+                counts.setdefault(lang, Counter()).update(tuple(w[i:i + k]) for i in range(len(w) - k + 1))
+    out = set()
+    for lang, f in counts.items():
+        candidates = {p: a for p, a in f.items() if len(p) > 1 and a >= least}
+        inner = {(q[i:j], a) for q, a in candidates.items() for i in range(len(q)) for j in range(i + 2, len(q) + 1) if j - i < len(q)}
+        rows = []
+        for p, a in candidates.items():
+            if (p, a) not in inner:
+                score, _, l, r = min((1000 * a * totals[lang] // (f[p[:k]] * f[p[k:]]), k, f[p[:k]], f[p[k:]]) for k in range(1, len(p)))
+                rows.append((-score, -a, " ".join(p).encode(), l, r))
+        for rank, (score, a, phrase, l, r) in enumerate(sorted(rows)[:top], 1):
+            out.add((lang, rank, phrase.decode(), -a, l, r, totals[lang], -score))
+    return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import benchmarks, languages, mixing, passages, pseudonyms, secrets, similar_texts, token_alignment, vectors, web_archive
+from tidemark.llm import benchmarks, languages, mixing, passages, phrases, pseudonyms, secrets, similar_texts, token_alignment, vectors, web_archive
 from tidemark.session import cut_lineage, scratch_path
 from tidemark.sources.tables import read_table
 
@@ -92,3 +92,8 @@ def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
     """How a byte-level and a sentence-piece tokenizer cut each document, and how usual their token pairs are in the corpus."""
     rows, _ = token_alignment.align_tokenizers(read_table(spark, base, "documents"))
     return rows
+
+
+def collocations(spark: SparkSession, base: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words belong together most."""
+    return phrases.find_collocations(read_table(spark, base, "documents"))
