@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import benchmarks, languages, mixing, passages, phrases, pseudonyms, secrets, similar_texts, token_alignment, vectors, web_archive
+from tidemark.llm import benchmarks, languages, main_text, mixing, passages, phrases, pseudonyms, secrets, similar_texts, token_alignment, vectors, web_archive
 from tidemark.session import cut_lineage, scratch_path
 from tidemark.sources.tables import read_table
 
@@ -97,3 +97,10 @@ def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
 def collocations(spark: SparkSession, base: str) -> DataFrame:
     """The 2,000 phrases of each language whose words belong together most."""
     return phrases.find_collocations(read_table(spark, base, "documents"))
+
+
+def page_texts(spark: SparkSession, base: str) -> DataFrame:
+    """The article of every web page, without menus, adverts, comments and the like."""
+    pages = read_table(spark, base, "pages")
+    return main_text.extract_main_text(pages.select("page_id", "url", "html"), main_text.fit_main_text(pages)) \
+        .withColumn("n_chars", F.length("text").cast("long"))
