@@ -1,6 +1,7 @@
 """Collocations: phrases of two to five words that occur together far more often than their parts let expect.
 
-1. Words are counted first. A phrase can't be more frequent than its words, so the rest only looks at runs of frequent words.
+1. No phrase is more frequent than a part of it. So words are counted first, then pairs of frequent words by a hash with few
+   bits, and the rest only looks at runs of words whose pairs may be frequent.
 2. Each task counts in a trie of limited size, :class:`PhraseTrie`. Its upper level is a prefix of two words; below
    a prefix lies a container of the phrases seen since, which bursts into sorted entries when it is full. When the
    trie is full, whole subtrees are spilled as sorted runs.
@@ -31,6 +32,9 @@ PARTITION_PHRASES = 2_000_000
 # Five codes of this size fit in two integers.
 _CODE_BITS = 21
 _CODE = (1 << _CODE_BITS) - 1
+# Buckets of word pairs that one task adds up.
+_BLOCK_BITS = 20
+_ENDS = np.isin(np.arange(256), [ord(c) for c in PIECE_ENDS])
 _RUN_COLUMNS = "part BIGINT, size BIGINT, words BINARY, run BINARY"
 
 
@@ -196,22 +200,78 @@ class PhraseTrie:
             self._restart()
 
 
-def _count_in_tries(docs: DataFrame, frequent: np.ndarray, parts: int, room: int) -> DataFrame:
-    """Sorted runs of phrases whose words may all be in the filter ``frequent``."""
-    shared = docs.sparkSession.sparkContext.broadcast(frequent)
-    ends = np.zeros(256, bool)
-    ends[[ord(c) for c in PIECE_ENDS]] = True
+def _linked(part: pa.RecordBatch, usual: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Ids of all words, and whether each and the next are in one piece and both may be in the filter ``usual``."""
+    found, _, ids = _words(part)
+    linked = np.zeros(len(ids), bool)
+    if len(ids) > 1:
+        piece = np.searchsorted(np.flatnonzero(_ENDS[found.data]), found.starts)
+        row, kept = found.row_of_word(), may_contain(usual, ids)
+        linked[:-1] = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1]) & kept[1:] & kept[:-1]
+    return ids, linked
+
+
+def _pair_buckets(ids: np.ndarray, first: np.ndarray, bits: int) -> np.ndarray:
+    """The bucket, of ``2**bits``, of the words at each place of ``first`` and after it."""
+    with np.errstate(over="ignore"):
+        return mix(ids[first] * np.uint64(3) + ids[first + 1]) >> np.uint64(64 - bits)
+
+
+def _frequent_buckets(docs: DataFrame, words: np.ndarray, bits: int, least: int) -> DataFrame:
+    """``bucket``: hashed buckets that hold ``least`` pairs of words or more, so every frequent pair is in one of them.
+
+    Tasks send the steps between their buckets and the counts, a byte or two each, and one task adds up a block of buckets.
+    """
+    shared, most = docs.sparkSession.sparkContext.broadcast(words), min(least, (1 << 16) - 1)
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        buckets, counts = np.unique(np.concatenate(held), return_counts=True)
+        block, place = (buckets >> np.uint64(_BLOCK_BITS)).astype(np.int64), (buckets & np.uint64((1 << _BLOCK_BITS) - 1)).astype(np.uint32)
+        bounds = np.append(np.flatnonzero(np.diff(block, prepend=-1)), len(block)).tolist()
+        bodies = []
+        for begin, end in zip(bounds[:-1], bounds[1:]):
+            body = np.stack((np.diff(place[begin:end], prepend=np.uint32(0)), np.minimum(counts[begin:end], most).astype(np.uint32)))
+            bodies.append(pa.compress(body.view(np.uint8).reshape(2, -1, 4).transpose(0, 2, 1).tobytes(), codec="zstd", asbytes=True))
+        return pa.RecordBatch.from_arrays([pa.array(block[bounds[:-1]], pa.int64()), pa.array(np.diff(bounds), pa.int64()), pa.array(bodies, pa.binary())],
+                                          names=["block", "size", "counts"])
+
+    def send(batches):
+        held, size = [np.zeros(0, np.uint64)], 0
+        for part in slices(batches):
+            ids, linked = _linked(part, shared.value)
+            held.append(_pair_buckets(ids, np.flatnonzero(linked), bits))
+            size += len(held[-1])
+            if size >= 2 * TRIE_PHRASES:
+                yield pack(held)
+                held, size = [np.zeros(0, np.uint64)], 0
+        yield pack(held)
+
+    def add(batches):
+        for table in runs(batches, ["block"]):
+            total = np.zeros(1 << _BLOCK_BITS, np.int64)
+            for size, body in zip(table.column("size").to_pylist(), table.column("counts")):
+                body = np.frombuffer(pa.decompress(body.as_buffer(), decompressed_size=8 * size, codec="zstd"), np.uint8)
+                body = np.ascontiguousarray(body.reshape(2, 4, size).transpose(0, 2, 1)).view(np.uint32)[..., 0]
+                total[np.cumsum(body[0])] += body[1]
+            found = np.flatnonzero(total >= most) + (table.column("block")[0].as_py() << _BLOCK_BITS)
+            yield pa.RecordBatch.from_pydict({"bucket": mix(found.astype(np.uint64)).view(np.int64)})
+
+    return docs.mapInArrow(send, "block BIGINT, size BIGINT, counts BINARY").repartition("block") \
+        .sortWithinPartitions("block").mapInArrow(add, "bucket BIGINT")
+
+
+def _count_in_tries(docs: DataFrame, words: np.ndarray, pairs: np.ndarray, bits: int, parts: int, room: int) -> DataFrame:
+    """Sorted runs of phrases whose words, and the buckets of whose pairs, may be in two filters."""
+    shared = docs.sparkSession.sparkContext.broadcast((words, pairs))
 
     def count(batches):
+        words, pairs = shared.value
         trie = PhraseTrie(parts, room)
         for part in slices(batches):
-            found, _, ids = _words(part)
-            if len(ids) > 1:
-                piece = np.searchsorted(np.flatnonzero(ends[found.data]), found.starts)
-                row, usual = found.row_of_word(), may_contain(shared.value, ids)
-                linked = np.zeros(len(ids), bool)
-                linked[:-1] = (row[1:] == row[:-1]) & (piece[1:] == piece[:-1]) & usual[1:] & usual[:-1]
-                yield from trie.add(ids, linked)
+            ids, linked = _linked(part, words)
+            at = np.flatnonzero(linked)
+            linked[at] = may_contain(pairs, mix(_pair_buckets(ids, at, bits)))
+            yield from trie.add(ids, linked)
         yield from trie.spill(0)
 
     return docs.mapInArrow(count, _RUN_COLUMNS)
@@ -318,9 +378,12 @@ def find_collocations(docs: DataFrame, least: int = 100, top: int = 2000, room:
     docs = docs.select("text", F.coalesce("lang", F.lit("und")).alias("lang"))
     counted = cut_lineage(_count_words(docs).where((F.col("n") >= least) | F.col("word").isNull()))
     words, totals = counted.where("word IS NOT NULL"), counted.where("word IS NULL").select("lang", F.col("n").alias("total"))
-    n_words, size = words.count(), totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
-    frequent = bit_filter(words, F.col("id"), bits=min(max(16, (32 * n_words).bit_length()), 30))
-    spilled = _count_in_tries(docs, frequent, -(-size // capacity) + 1, room)
+    size = totals.agg(F.coalesce(F.sum("total"), F.lit(0))).first()[0]
+    # Filters grow with what they hold, and buckets with the corpus: about four words for each. Beyond the limits, rare pairs are counted too.
+    sized = lambda df, key: bit_filter(df, F.col(key), bits=min(max(16, (32 * df.count()).bit_length()), 27))
+    usual, bits = sized(words, "id"), min(max(_BLOCK_BITS, (size // 4).bit_length()), 34)
+    pairs = sized(cut_lineage(_frequent_buckets(docs, usual, bits, least)), "bucket")
+    spilled = _count_in_tries(docs, usual, pairs, bits, -(-size // (8 * capacity)) + 1, room)
     phrases = cut_lineage(_merge_runs(spilled, least, capacity))
     order = [F.desc("score"), F.desc("a")]
     # Ranks within slices first, so that no task sorts a whole language.
