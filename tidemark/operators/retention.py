@@ -63,6 +63,24 @@ def daily_retention(device_days: DataFrame) -> DataFrame:
     )
 
 
+def cohort_retention(device_days: DataFrame) -> DataFrame:
+    """For the devices first active on each day, how many are active again on every later day.
+
+    ``device_days`` holds (day, device) pairs; repeats do not matter. Every cohort has a row for each number of days
+    up to the last active day of all, zero or not. Devices keep the set of their days, as in :func:`daily_retention`,
+    and the triangle is filled from the counts of each cohort, which are as few as its days.
+    """
+    last = device_days.agg(F.max("day")).first()[0]
+    per_device = device_days.groupBy("device").agg(F.min("day").alias("cohort_day"), F.collect_set("day").alias("days"))
+    counts = per_device.select("cohort_day", F.explode("days").alias("day")) \
+        .groupBy("cohort_day", F.date_diff("day", "cohort_day").alias("since")).agg(F.count("*").alias("n"))
+    cohorts = counts.groupBy("cohort_day").agg(F.map_from_entries(F.collect_list(F.struct("since", "n"))).alias("active"))
+    since = F.sequence(F.lit(0), F.date_diff(F.lit(last), F.col("cohort_day")))
+    rows = cohorts.select("cohort_day", F.explode(since).alias("days_since"), "active")
+    size, active = F.col("active")[F.lit(0)], F.coalesce(F.try_element_at("active", F.col("days_since")), F.lit(0))
+    return rows.select("cohort_day", "days_since", size.alias("cohort_size"), active.alias("active"), (active / size).alias("retention"))
+
+
 def roll_snapshot(previous: DataFrame, active_devices: DataFrame, day_key: str) -> DataFrame:
     """Roll ``(imei, actiondate, newdate)`` forward to day ``day_key`` (``yyyyMMdd`` text).
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.functions.cleanse import event_time, has_real_time, is_missing, whole_number, TIME_SENTINEL
@@ -235,12 +235,12 @@ def event_time_parse(spark: SparkSession, base: str) -> DataFrame:
     return parsed_event_times(app_logs(spark, base))
 
 
-_EVENT_TS_SQL = """CASE WHEN regexp_full_match(timestamp, '[0-9]+') AND length(timestamp) <= 15
+EVENT_TIME_SQL = """CASE WHEN regexp_full_match(timestamp, '[0-9]+') AND length(timestamp) <= 15
          THEN epoch_ms(CAST(timestamp AS BIGINT))
          ELSE COALESCE(try_strptime(substr(timestamp, 1, 19), '%Y-%m-%d %H:%M:%S'), TIMESTAMP '2222-02-02 00:00:00') END"""
 
 EVENT_TIME_PARSE_SQL = f"""
-SELECT timestamp, {_EVENT_TS_SQL} AS event_ts, CAST({_EVENT_TS_SQL} AS DATE) AS event_day, dt FROM app_logs
+SELECT timestamp, {EVENT_TIME_SQL} AS event_ts, CAST({EVENT_TIME_SQL} AS DATE) AS event_day, dt FROM app_logs
 """
 
 
@@ -264,18 +264,21 @@ SELECT dt, count(*) AS rows,
        CAST(max(CASE WHEN NOT bad THEN lag END) AS INTEGER) AS max_lag_days
 FROM (SELECT dt, ets = TIMESTAMP '2222-02-02 00:00:00' AS bad,
              strptime(CAST(dt AS VARCHAR), '%Y%m%d')::DATE - CAST(ets AS DATE) AS lag
-      FROM (SELECT dt, {_EVENT_TS_SQL} AS ets FROM app_logs) a) b
+      FROM (SELECT dt, {EVENT_TIME_SQL} AS ets FROM app_logs) a) b
 GROUP BY dt
 """
 
 
 # ---------------------------------------------------------------- validity
 
+def dirty_reason() -> Column:
+    """Why a log row can't be used; NULL for one with a real device and a readable event time."""
+    return F.when(is_missing("imei"), F.lit("bad_device")).when(~has_real_time("timestamp"), F.lit("bad_time"))
+
+
 def classify_rows(logs: DataFrame) -> DataFrame:
-    """Mark rows usable (a real device and a readable event time) or dirty with a reason."""
-    bad_device = is_missing("imei")
-    good_time = has_real_time("timestamp")
-    reason = F.when(bad_device, F.lit("bad_device")).when(~good_time, F.lit("bad_time"))
+    """Mark rows usable, or dirty with a reason."""
+    reason = dirty_reason()
     return logs.select("imei", "timestamp", "dt", reason.isNull().alias("valid"), reason.alias("reason"))
 
 

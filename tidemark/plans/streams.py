@@ -33,6 +33,13 @@ def bucket_visitor_sets(spark: SparkSession, base: str) -> DataFrame:
     return tracking.bucket_visitor_sets(tracking.parse_records(tracking.message_lines(messages)))
 
 
+def tracking_metric_keys(spark: SparkSession, base: str) -> DataFrame:
+    """Page views, visitors and first-of-day visitors of each user id and 10-minute bucket as rows of a key-value store."""
+    use_utc(spark)
+    records = tracking.parse_records(tracking.message_lines(read_table(spark, base, "track_messages")))
+    return tracking.measure_key_rows(tracking.pv_uv(records), ["pv", "uv", "dayuv"])
+
+
 def stream_pv_uv(spark: SparkSession, base: str) -> DataFrame:
     """Streaming PV, UV and first-of-day visitors per user id and 10-minute bucket."""
     use_utc(spark)
@@ -123,6 +130,11 @@ SELECT pb.user_id, pb.bucket_start, strftime(pb.bucket_start, '%Y%m%d%H%M') AS b
 FROM pb LEFT JOIN d USING (user_id, bucket_start)
 """
 
+TRACKING_METRIC_KEYS_SQL = f"""
+WITH counts AS ({STREAM_PV_UV_SQL}), m AS (UNPIVOT counts ON pv, uv, dayuv INTO NAME measure VALUE value)
+SELECT 'uid_' || user_id || '_' || bucket_label || '_' || measure AS metric_key, value FROM m
+"""
+
 STREAM_DAILY_UV_SQL = _COUNTED_SQL + """
 SELECT CAST(time AS DATE) AS day, page, count(DISTINCT cookie) AS uv FROM c GROUP BY 1, 2
 """
