@@ -6,7 +6,7 @@
 2. Sets connected through pivots form a region, so each set is in one. Those within the distance limit of the pivot are linked
    through it and need no comparison with each other.
 3. The triangle inequality bounds the rest: only members whose distances to the pivot differ by at
-   most the limit are compared.
+   most the limit are compared, those nearest to the pivot first. Once two groups are linked, their members are not compared.
 4. A region too large for one task is first taken apart into the groups of its pivots. A group that is
    still too large is cut into two Voronoi cells, the sets near its pivot and those far from it; sets
    near the boundary are in both. Cells are joined in the same way, recursively. In what then is
@@ -40,7 +40,7 @@ def repeated_shingles(docs: DataFrame, length: int) -> np.ndarray:
     copies = docs.select("doc_id", F.xxhash64("text").alias("t")).withColumn("k", F.xxhash64("doc_id"))
     copies = copies.join(copies.groupBy("t").agg(F.min("k").alias("first"), F.count("*").alias("n")).where("n > 1"), "t") \
         .where("k <> first").select("k")
-    further = docs.sparkSession.sparkContext.broadcast(bit_filter(copies, F.col("k")))
+    further = docs.sparkSession.sparkContext.broadcast(bit_filter(copies, F.col("k"), min(max(16, (16 * docs.count()).bit_length()), 27)))
 
     def hashes(part: pa.RecordBatch) -> np.ndarray:
         once = ~may_contain(further.value, part.column("k").to_numpy().view(np.uint64))
@@ -80,51 +80,79 @@ def _prefix_rows(docs: DataFrame, repeated, length: int, percent: int, only=None
 
 
 class _Region:
-    """The sets of one region with their shingles as small integers, for fast overlaps of one with all."""
+    """The sets of one region with their shingles as small integers, for fast overlaps of one with others.
 
-    def __init__(self, ids: np.ndarray, sets: list[np.ndarray]):
-        self.ids, self.sizes = ids, np.array([len(s) for s in sets])
-        self.starts = np.concatenate(([0], np.cumsum(self.sizes)))
+    Shingles of a single text are in no overlap, so sets come without them, but with their whole sizes.
+    """
+
+    def __init__(self, ids: np.ndarray, sets: list[np.ndarray], sizes: np.ndarray):
+        self.ids, self.sizes = ids, sizes
+        self.starts = np.concatenate(([0], np.cumsum([len(s) for s in sets])))
         known, self.flat = np.unique(np.concatenate(sets), return_inverse=True)
         self.mark = np.zeros(len(known), np.int32)
 
-    def overlaps(self, k: int) -> np.ndarray:
+    def overlaps(self, k: int, others: np.ndarray | None = None) -> np.ndarray:
+        """Shingles that set ``k`` has in common with each of ``others``, or of all."""
         own = self.flat[self.starts[k]:self.starts[k + 1]]
         self.mark[own] = 1
-        common = np.add.reduceat(self.mark[self.flat], self.starts[:-1])
+        if others is None:
+            flat, starts = self.flat, self.starts
+        else:
+            flat = np.concatenate([self.flat[i:j] for i, j in zip(self.starts[others].tolist(), self.starts[others + 1].tolist())])
+            starts = np.concatenate(([0], np.cumsum(self.starts[others + 1] - self.starts[others])))
+        sums = np.concatenate(([0], np.cumsum(self.mark[flat])))
         self.mark[own] = 0
-        return common
+        return sums[starts[1:]] - sums[starts[:-1]]
 
-    def similar(self, k: int, common: np.ndarray, percent: int) -> np.ndarray:
-        return 100 * common >= percent * (self.sizes + self.sizes[k] - common)
+    def similar(self, k: int, common: np.ndarray, percent: int, others: np.ndarray | slice = slice(None)) -> np.ndarray:
+        return 100 * common >= percent * (self.sizes[others] + self.sizes[k] - common)
 
 
-def _join_region(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
+def _join_region(region: _Region, percent: int) -> list[tuple[int, int]]:
     """Links that connect what is similar in a region, at most one a member."""
-    region, limit = _Region(ids, sets), 1 - percent / 100 + 1e-9
+    ids, limit = region.ids, 1 - percent / 100 + 1e-9
     pivot = int(np.argmax(ids))
     common = region.overlaps(pivot)
     away = 1 - common / (region.sizes + region.sizes[pivot] - common)
     group = np.where(region.similar(pivot, common, percent), pivot, np.arange(len(ids)))
-    for k in np.flatnonzero(group != pivot).tolist():
-        near = (np.abs(away - away[k]) <= limit) & (group != group[k]) \
+    todo = group != pivot
+    rest = np.flatnonzero(todo)
+    free = ~todo  # members of the pivot's group are only compared from the other side
+    order = np.argsort(away, kind="stable")
+    for k in rest.tolist():
+        todo[k] = False
+        near = (np.abs(away - away[k]) <= limit) & (group != group[k]) & (free | todo) \
             & (100 * np.minimum(region.sizes, region.sizes[k]) >= percent * np.maximum(region.sizes, region.sizes[k]))
-        if near.any():
-            for other in np.unique(group[near & region.similar(k, region.overlaps(k), percent)]).tolist():
+        near, step = order[near[order]], 16
+        while len(near):
+            some, near, step = near[:step], near[step:], 2 * step
+            for other in np.unique(group[some[region.similar(k, region.overlaps(k, some), percent, some)]]).tolist():
                 group[group == other] = group[k]
+            near = near[group[near] != group[k]]
     first = {}
     return [(int(ids[k]), int(ids[first.setdefault(g, k)])) for k, g in enumerate(group.tolist()) if first.setdefault(g, k) != k]
 
 
-def _hashes(column) -> list[np.ndarray]:
-    return [np.frombuffer(x.as_buffer(), np.uint64) for x in column]
+def _packed(shingles: np.ndarray) -> bytes:
+    """Six bytes of each hash: enough to tell the shingles of one region apart."""
+    return shingles.view(np.uint8).reshape(-1, 8)[:, 2:].tobytes()
+
+
+def _region(table: pa.Table) -> _Region:
+    """The rows of one region with the columns id, width and shingles."""
+    sets = []
+    for x in table.column("shingles"):
+        body = np.zeros((len(x.as_buffer()) // 6, 8), np.uint8)
+        body[:, 2:] = np.frombuffer(x.as_buffer(), np.uint8).reshape(-1, 6)
+        sets.append(body.view(np.uint64)[:, 0])
+    return _Region(table.column("id").to_numpy(), sets, table.column("width").to_numpy())
 
 
 def _join_all(members: DataFrame, keys: list[str], percent: int) -> DataFrame:
     """Links inside each region (or pair of blocks), each held whole by one task."""
     def join(batches):
         for table in runs(batches, keys):
-            links = _join_region(table.column("id").to_numpy(), _hashes(table.column("shingles")), percent)
+            links = _join_region(_region(table), percent)
             yield pa.RecordBatch.from_pydict({"a": pa.array([x[0] for x in links], pa.int64()),
                                               "b": pa.array([x[1] for x in links], pa.int64())})
 
@@ -150,7 +178,7 @@ def _cells(members: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int,
     def assign(batches):
         for table in runs(batches, ["region", "part"]):
             ids, role = table.column("id").to_numpy(), table.column("role").to_numpy()
-            region = _Region(ids, _hashes(table.column("shingles")))
+            region = _region(table)
             heads = np.flatnonzero(role == 0)
             common = np.stack([region.overlaps(k) for k in heads])
             away = 1 - common / (region.sizes + region.sizes[heads][:, None] - common)
@@ -167,7 +195,7 @@ def _cells(members: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int,
             yield pa.RecordBatch.from_pydict({"region": cell[which], "id": ids[who], "away": away[which, who],
                                               "pivot": heads[which], "linked": linked[which, who]})
 
-    return pivots.union(dealt).join(sets, "id").select("region", "part", "role", "id", "shingles") \
+    return pivots.union(dealt).join(sets, "id").select("region", "part", "role", "id", "width", "shingles") \
         .repartition("region", "part").sortWithinPartitions("region", "part", "role", "id") \
         .mapInArrow(assign, "region BIGINT, id BIGINT, away DOUBLE, pivot BIGINT, linked BOOLEAN")
 
@@ -175,7 +203,7 @@ def _cells(members: DataFrame, sets: DataFrame, sizes: DataFrame, percent: int,
 def _join_regions(members: DataFrame, sets: DataFrame, width: DataFrame, percent: int, capacity: int) -> DataFrame:
     """Links (a, b) that connect all similar sets of each region.
 
-    ``members`` has region and id, ``sets`` id and shingles, ``width`` id and the number of shingles.
+    ``members`` has region and id, ``sets`` id, width (the number of shingles) and shingles, ``width`` only the first two.
     """
     limit, links, leaves = 1 - percent / 100 + 1e-9, [], []
     members = members.withColumn("outer", F.lit(True))
@@ -221,26 +249,27 @@ def join_similar(docs: DataFrame, length: int = 5, percent: int = 80, capacity:
     Returns ``doc_id``, ``n_shingles`` and ``component_id``, the smallest id reachable by links. The join is exact
     but for collisions of the 64-bit shingle hashes. Equal sets are compared once, so copies cost no pairs.
     """
-    context = docs.sparkSession.sparkContext
+    # Filters of documents and ids grow with them.
+    context, bits = docs.sparkSession.sparkContext, lambda count: min(max(16, (16 * count).bit_length()), 27)
     repeated = context.broadcast(repeated_shingles(docs, length))
     shared = cut_lineage(_prefix_rows(docs, repeated, length, percent).groupBy("key")
                          .agg(F.max("id").alias("region"), F.min("id").alias("other")).where("region <> other")
                          .select("key", "region"))
-    only = context.broadcast(bit_filter(shared, F.col("key")))
+    only = context.broadcast(bit_filter(shared, F.col("key"), bits(shared.count())))
     near = cut_lineage(_prefix_rows(docs, repeated, length, percent, only).join(shared, "key").select("region", "id").distinct())
     members = cut_lineage(connected(near).select(F.col("root").alias("region"), F.col("node").alias("id")))
-    wanted = context.broadcast(bit_filter(members, F.col("id"), 24))
+    wanted = context.broadcast(bit_filter(members, F.col("id"), bits(members.count())))
 
     def profile(part: pa.RecordBatch) -> dict:
         sets = list(_sets(part, length))
         ids = np.array([_ranked(s, repeated.value)[1] if len(s) else 0 for s in sets], np.int64)
         used = may_contain(wanted.value, ids.view(np.uint64))
         return {"n_shingles": [len(s) for s in sets], "set_id": [i if len(s) else None for i, s in zip(ids.tolist(), sets)],
-                "shingles": [s.tobytes() if u and len(s) else None for u, s in zip(used, sets)]}
+                "shingles": [_packed(s[may_contain(repeated.value, s)]) if u and len(s) else None for u, s in zip(used, sets)]}
 
     rows = cut_lineage(append_columns(docs.select("doc_id", "text"), "n_shingles BIGINT, set_id BIGINT, shingles BINARY",
                                       profile, drop=("text",)))
-    sets = rows.where("shingles IS NOT NULL").select(F.col("set_id").alias("id"), "shingles").dropDuplicates(["id"])
+    sets = rows.where("shingles IS NOT NULL").select(F.col("set_id").alias("id"), F.col("n_shingles").alias("width"), "shingles").dropDuplicates(["id"])
     width = rows.where("shingles IS NOT NULL").select(F.col("set_id").alias("id"), F.col("n_shingles").alias("width")).distinct()
     sizes = members.join(width, "id").groupBy("region").agg(F.sum("width").alias("size"))
     large = members.join(sizes.where(F.col("size") > capacity), "region", "left_semi")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import runs, slices
+from tidemark.session import cut_lineage
 
 
 def bit_filter(df: DataFrame, key: Column, bits: int = 27) -> np.ndarray:
@@ -50,9 +51,10 @@ def rows_by_filter(df: DataFrame, key: str, words: np.ndarray, inside: bool) ->
 def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
     """``docs`` without the rows whose ``doc_id`` is in ``ids``.
 
-    A fixed-size filter first passes most other rows, so that only a few wide rows are shuffled for the join.
+    A small filter first passes most other rows, so that only a few wide rows are shuffled for the join.
     """
-    words = bit_filter(ids, F.xxhash64("doc_id"))
+    ids = cut_lineage(ids)
+    words = bit_filter(ids, F.xxhash64("doc_id"), min(max(16, (16 * ids.count()).bit_length()), 27))
     keyed = docs.withColumn("_key", F.xxhash64("doc_id"))
     near = rows_by_filter(keyed, "_key", words, True).join(ids, "doc_id", "left_anti").select(keyed.columns)
     return rows_by_filter(keyed, "_key", words, False).union(near).drop("_key")
