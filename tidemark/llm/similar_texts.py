@@ -70,6 +70,7 @@ def _prefix_rows(docs: DataFrame, repeated, length: int, percent: int, only=None
             if len(s):
                 key, name = _ranked(s, repeated.value)
                 key = np.sort(key)[:len(s) + 1 + (-percent * len(s)) // 100]
+                key = key[np.searchsorted(key, np.uint64(1) << np.uint64(56)):]  # no other set has the shingles of a single text
                 if only is not None:
                     key = key[may_contain(only.value, key)]
                 keys.append(key)
