@@ -8,8 +8,9 @@ from pyspark.sql import types as T
 
 from tidemark.functions.dates import day_of_key, epoch_millis_of_day, shift_day_key, week_start
 from tidemark.operators.retention import roll_snapshot, snapshot_history
-from tidemark.session import cut_lineage, scratch_path, use_utc
+from tidemark.session import cut_lineage, fresh_name, scratch_path, use_utc
 from tidemark.sources.tables import read_table
+from tidemark.warehouse import tables
 
 SNAPSHOT_SCHEMA = T.StructType([
     T.StructField("imei", T.StringType()), T.StructField("actiondate", T.StringType()),
@@ -239,3 +240,23 @@ SELECT days.d AS dt,
        (SELECT count(*) FROM entry WHERE entry.fresh AND entry.f = days.d) AS new_devices
 FROM days
 """
+
+
+SNAPSHOT_COMMENTS = {"imei": "device id", "actiondate": "last active day yyyyMMdd", "newdate": "first seen day yyyyMMdd", "dt": "snapshot day yyyyMMdd"}
+
+
+def documented_snapshot_tables(spark: SparkSession, base: str) -> DataFrame:
+    """A new database with the commented snapshot table and an empty one like it, described column by column."""
+    database = fresh_name("snapshots")
+    spark.sql(f"CREATE DATABASE {database} LOCATION '{scratch_path(spark, 'database')}'")
+    history, staging = f"{database}.user_history", f"{database}.user_staging"
+    tables.create_documented_table(spark, history, SNAPSHOT_COMMENTS, ["dt"])
+    tables.insert_by_name(_read(spark, base, "user_snapshot"), history)
+    tables.create_table_like(spark, staging, history)
+    return tables.describe_fill(spark, history).union(tables.describe_fill(spark, staging))
+
+
+DOCUMENTED_SNAPSHOT_TABLES_SQL = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, {k} AS position, '{c}' AS column_name, '{comment}' AS comment, {c == 'dt'} AS partitioned, "
+    f"{f'count({c})' if table == 'user_history' else 0} AS filled FROM user_snapshot{'' if table == 'user_history' else ' GROUP BY ()'}"
+    for table in ("user_history", "user_staging") for k, (c, comment) in enumerate(SNAPSHOT_COMMENTS.items(), 1))

@@ -6,6 +6,7 @@ folder and the table is switched to it, or rows are checkpointed first.
 
 from __future__ import annotations
 
+import re
 import uuid
 from urllib.parse import unquote
 
@@ -73,15 +74,19 @@ def _partition_columns(spark: SparkSession, table: str) -> list[str]:
     return [c.name for c in spark.catalog.listColumns(table) if c.isPartition]
 
 
+def _partition_spec(name: str) -> str:
+    """The name of a partition, such as ``dt=1/city=x``, as SQL."""
+    pairs = [part.split("=", 1) for part in name.split("/")]
+    return ", ".join(f"`{k}` = " + ("NULL" if v in ("null", "__HIVE_DEFAULT_PARTITION__") else "'%s'" % unquote(v).replace("'", "\\'"))
+                     for k, v in pairs)
+
+
 def _point_at(spark: SparkSession, table: str, location: str) -> None:
     """Make ``location`` the place of the table's files, and of each of its partitions."""
     spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
     if _partition_columns(spark, table):
         for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
-            pairs = [part.split("=", 1) for part in name.split("/")]
-            spec = ", ".join(f"`{k}` = " + ("NULL" if v in ("null", "__HIVE_DEFAULT_PARTITION__") else "'%s'" % unquote(v).replace("'", "\\'"))
-                             for k, v in pairs)
-            spark.sql(f"ALTER TABLE {table} PARTITION ({spec}) SET LOCATION '{location}/{name}'")
+            spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(name)}) SET LOCATION '{location}/{name}'")
         spark.sql(f"ALTER TABLE {table} RECOVER PARTITIONS")
     spark.sql(f"REFRESH TABLE {table}")
 
@@ -188,3 +193,63 @@ def read_partition(spark: SparkSession, table: str, spec: dict) -> DataFrame:
     for col, value in spec.items():
         df = df.where(F.col(col) == F.lit(value))
     return df
+
+
+def partition_locations(spark: SparkSession, table: str) -> dict[str, str]:
+    """Where the catalog says that each partition lies, by its name such as ``dt=20250301``."""
+    out = {}
+    for (name,) in spark.sql(f"SHOW PARTITIONS {table}").collect():
+        facts = spark.sql(f"DESCRIBE EXTENDED {table} PARTITION ({_partition_spec(name)})").collect()
+        out[name] = next(r["data_type"] for r in facts if r["col_name"] == "Location")  # the table's own comes later
+    return out
+
+
+def lies_below(location: str, folder: str) -> bool:
+    """Whether a location is in a folder; local paths are the same with and without their scheme."""
+    location, folder = (re.sub(r"^file:/+", "/", p).rstrip("/") + "/" for p in (location, folder))
+    return location.startswith(folder)
+
+
+def archive_partitions(spark: SparkSession, table: str, keep_from: int | str, archive: str) -> list[str]:
+    """Copy every partition below ``keep_from`` to ``archive`` and read it from there; return the names of those moved.
+
+    ``table`` has one partition column. A partition is redirected only once its copy is complete and holds as many
+    rows, so a run that stops halfway leaves each partition readable in one place; run again, it moves what is left. Old files stay,
+    and each copy goes to a new folder, so nothing that is read is overwritten.
+    """
+    (key,) = _partition_columns(spark, table)
+    kind, moved, archive = spark.table(table).schema[key].dataType, [], archive.rstrip("/")
+    for name, location in partition_locations(spark, table).items():
+        value = F.lit(unquote(name.split("=", 1)[1])).cast(kind)
+        if lies_below(location, archive) or not spark.range(1).select(value < F.lit(keep_from).cast(kind)).first()[0]:
+            continue
+        rows, target = spark.table(table).where(F.col(key) == value).drop(key), f"{archive}/{name}/v-{uuid.uuid4().hex[:12]}"
+        rows.write.mode("errorifexists").parquet(target)
+        if spark.read.schema(rows.schema).parquet(target).count() != rows.count():
+            raise RuntimeError(f"the copy of {table} {name} is not complete")
+        spark.sql(f"ALTER TABLE {table} PARTITION ({_partition_spec(name)}) SET LOCATION '{target}'")
+        moved.append(name)
+    spark.sql(f"REFRESH TABLE {table}")
+    return moved
+
+
+def create_documented_table(spark: SparkSession, table: str, columns: dict[str, str], partition_by: list[str]) -> None:
+    """Create a table of text columns with a comment on each, unless it exists."""
+    quoted = lambda text: text.replace("\\", "\\\\").replace("'", "\\'")
+    cols = ", ".join(f"`{c}` STRING COMMENT '{quoted(comment)}'" for c, comment in columns.items())
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} ({cols}) USING parquet PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})")
+
+
+def create_table_like(spark: SparkSession, table: str, model: str) -> None:
+    """Create an empty table with the structure of ``model``, comments and partitions included, unless it exists."""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {table} LIKE {model}")
+
+
+def describe_fill(spark: SparkSession, table: str) -> DataFrame:
+    """``table_name`` without its database, and for each column its position, name, comment, whether it partitions, and its non-NULL values."""
+    columns = spark.catalog.listColumns(table)
+    facts = spark.createDataFrame([(table.split(".")[-1], k, c.name, c.description, c.isPartition) for k, c in enumerate(columns, 1)],
+                                  "table_name string, position int, column_name string, comment string, partitioned boolean")
+    names = [c.name for c in columns]
+    filled = spark.table(table).agg(*[F.count(c).alias(c) for c in names]).unpivot([], names, "name", "filled")
+    return facts.join(F.broadcast(filled), F.col("column_name") == F.col("name")).drop("name")
