@@ -69,15 +69,20 @@ def near_embeddings(spark: SparkSession, base: str) -> DataFrame:
 
 def archived_pages(spark: SparkSession, base: str) -> DataFrame:
     """Write all pages to web archives, read every record back by its index, and describe the payloads."""
-    folder = scratch_path(spark, "archive")
-    index = web_archive.write_archive(read_table(spark, base, "pages"), folder)
+    return archive_and_describe(read_table(spark, base, "pages"))
+
+
+def archive_and_describe(pages: DataFrame) -> DataFrame:
+    """One row for each row of ``pages``, repeated ones included; a revisit has the payload of the record it refers to."""
+    folder = scratch_path(pages.sparkSession, "archive")
+    index = web_archive.write_archive(pages, folder)
     payload = F.col("payload")
     read = cut_lineage(web_archive.read_records(index, folder).select(
-        "page_id", "record_type", "refers_to", F.octet_length(payload).cast("long").alias("payload_bytes"),
+        "page_id", "record_type", "refers_to", F.col("payload_digest").alias("named_digest"), F.octet_length(payload).cast("long").alias("payload_bytes"),
         F.sha1(payload).alias("payload_digest")))
     full = read.where("record_type = 'response'").select(
-        F.col("page_id").alias("p"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d"))
-    revisits = read.where("record_type = 'revisit'").join(full, F.col("refers_to") == F.col("p")) \
+        F.col("page_id").alias("p"), F.col("payload_bytes").alias("b"), F.col("payload_digest").alias("d")).distinct()
+    revisits = read.where("record_type = 'revisit'").join(full, (F.col("refers_to") == F.col("p")) & (F.col("named_digest") == F.col("d"))) \
         .select("page_id", F.col("b").alias("payload_bytes"), F.col("d").alias("payload_digest"), "record_type", "refers_to")
     return read.where("record_type = 'response'").select(revisits.columns).union(revisits)
 

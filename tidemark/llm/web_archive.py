@@ -119,13 +119,13 @@ def _spans(rows: list[dict], gap: int, most: int):
 
 
 def read_records(index: DataFrame, folder: str, gap: int = GAP_BYTES, most: int = READ_BYTES) -> DataFrame:
-    """The records that ``index`` selects: page_id, url, record_type, refers_to and payload (empty for revisits).
+    """The records that ``index`` selects: page_id, url, payload_digest, record_type, refers_to and payload (empty for revisits).
 
     Rows are sorted by place, and records up to ``gap`` bytes apart are fetched in one range read of at most ``most`` bytes.
     """
     def read(batches):
         store, root = fs.FileSystem.from_uri(folder)
-        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
+        schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_digest", pa.string()), ("record_type", pa.string()),
                             ("refers_to", pa.int64()), ("payload", pa.binary())])
         for batch in batches:
             name, source = None, None
@@ -137,10 +137,11 @@ def read_records(index: DataFrame, folder: str, gap: int = GAP_BYTES, most: int
                 out = []
                 for r in run:
                     kind, refers, payload = _parse(body[r["offset"] - first:r["offset"] - first + r["length"]])
-                    out.append({"page_id": r["page_id"], "url": r["url"], "record_type": kind, "refers_to": refers, "payload": payload})
+                    out.append({"page_id": r["page_id"], "url": r["url"], "payload_digest": r["payload_digest"], "record_type": kind,
+                                "refers_to": refers, "payload": payload})
                 yield pa.RecordBatch.from_pylist(out, schema=schema)
 
     stretch = F.floor(F.col("offset") / (16 * most))
-    return index.select("page_id", "url", "file", "offset", "length").repartition("file", stretch) \
+    return index.select("page_id", "url", "payload_digest", "file", "offset", "length").repartition("file", stretch) \
         .sortWithinPartitions("file", "offset") \
-        .mapInArrow(read, "page_id BIGINT, url STRING, record_type STRING, refers_to BIGINT, payload BINARY")
+        .mapInArrow(read, "page_id BIGINT, url STRING, payload_digest STRING, record_type STRING, refers_to BIGINT, payload BINARY")
