@@ -45,6 +45,12 @@ def trimmed_whole_number(c, type_name: str = "bigint") -> Column:
     return whole_number(F.trim(col_of(c)), type_name)
 
 
+def amount(c) -> Column:
+    """An amount written as digits with optional decimals; any other text, or none, is 0."""
+    c = col_of(c)
+    return F.when(c.rlike(r"\A[0-9]+(\.[0-9]+)?\z"), c.try_cast("double")).otherwise(0.0)
+
+
 def coerce_number(c, type_name: str, default) -> Column:
     """Whole number of the given width, or ``default`` when the text is not one."""
     return F.coalesce(whole_number(c, type_name), F.lit(default).cast(type_name))

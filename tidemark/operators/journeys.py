@@ -56,3 +56,18 @@ def funnel(events: DataFrame, keys: list[str], device: str, time: str, action: C
             n = n.select(*[F.col(c).alias(f"{c}_0") for c in keys], stage)
             counts = counts.join(n, [F.col(c).eqNullSafe(F.col(f"{c}_0")) for c in keys], "left").drop(*[f"{c}_0" for c in keys])
     return counts.select(*keys, *[F.coalesce(s, F.lit(0)).alias(s) for s in stages])
+
+
+def latest_touch(moments: DataFrame, device: str, time: str, touch: str) -> DataFrame:
+    """``moments`` with ``touch`` taken from the device's latest row that has one, the row itself included.
+
+    ``moments`` has one row for each device and time, neither of them NULL. Rows are put in order within an hour of a device, and
+    only the last touch of each hour is carried on to later ones, so no task sorts all rows of a busy device.
+    """
+    rows = moments.withColumn("_hour", F.date_trunc("hour", time))
+    hours = rows.groupBy(device, "_hour").agg(F.max_by(touch, F.when(F.col(touch).isNotNull(), F.col(time))).alias("_last"))
+    earlier = Window.partitionBy(device).orderBy("_hour").rowsBetween(Window.unboundedPreceding, -1)
+    carried = hours.select(device, "_hour", F.last("_last", ignorenulls=True).over(earlier).alias("_carried"))
+    so_far = Window.partitionBy(device, "_hour").orderBy(time)
+    return rows.join(carried, [device, "_hour"]) \
+        .withColumn(touch, F.coalesce(F.last(touch, ignorenulls=True).over(so_far), "_carried")).select(moments.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tidemark.session import scratch_path, use_utc
 from tidemark.sources.tables import APP_LOG_SCHEMA, read_table
-from tidemark.streaming import jobs, tracking
+from tidemark.streaming import jobs, landing, tracking
 
 
 def _messages(spark: SparkSession, base: str, **kw) -> DataFrame:
@@ -56,6 +56,14 @@ def stream_daily_uv(spark: SparkSession, base: str) -> DataFrame:
     return jobs.daily_uv_result(spark, f"{root}/sink")
 
 
+def land_tracking_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Tracking records landed by event day without resent copies, with what each day stored, repeated or missed."""
+    use_utc(spark)
+    root = scratch_path(spark, "landing")
+    _run_twice(lambda: landing.start_landing(_messages(spark, base), f"{root}/sink", f"{root}/checkpoint"))
+    return landing.landed_days(spark, f"{root}/sink")
+
+
 def stream_publish_keyed(spark: SparkSession, base: str) -> DataFrame:
     """Valid tracking records published as keyed messages with normalised JSON, read back."""
     use_utc(spark)
@@ -108,7 +116,7 @@ r AS (
   FROM p),
 u AS (SELECT *, CASE WHEN url IS NOT NULL AND json_valid(url) THEN json_type(url::JSON) = 'OBJECT' ELSE false END AS url_ok FROM r),
 v AS (
-  SELECT msg_offset, ts, line_no, time, time_text, COALESCE(cookie, '-') AS cookie,
+  SELECT msg_offset, ts, line_no, line, time, time_text, COALESCE(cookie, '-') AS cookie,
          COALESCE(CASE WHEN url_ok THEN url::JSON->>'userId' END, '-') AS user_id,
          COALESCE(CASE WHEN url_ok THEN url::JSON->>'page' END, '-') AS page,
          ts > time + INTERVAL 1 HOUR AS late
@@ -139,6 +147,14 @@ STREAM_DAILY_UV_SQL = _COUNTED_SQL + """
 SELECT CAST(time AS DATE) AS day, page, count(DISTINCT cookie) AS uv FROM c GROUP BY 1, 2
 """
 
+LAND_TRACKING_STREAM_SQL = _COUNTED_SQL + """,
+d AS (SELECT *, CAST(time AS DATE) AS day, ts >= date_trunc('day', time) + INTERVAL 2 DAY AS too_late FROM v)
+SELECT day, count(DISTINCT line) FILTER (WHERE NOT too_late) AS stored, count(DISTINCT cookie) FILTER (WHERE NOT too_late) AS visitors,
+       count(*) FILTER (WHERE NOT too_late) - count(DISTINCT line) FILTER (WHERE NOT too_late) AS copies,
+       count(*) FILTER (WHERE too_late) AS late
+FROM d GROUP BY day
+"""
+
 STREAM_PUBLISH_KEYED_SQL = _COUNTED_SQL.replace("WHERE NOT late", "") + """
 SELECT user_id AS key,
        '{"cookieID":' || to_json(cookie) || ',"time":' || to_json(time_text) || ',"userId":' || to_json(user_id) || '}' AS value

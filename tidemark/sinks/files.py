@@ -7,6 +7,7 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 
 def export_directory(spark: SparkSession, df: DataFrame, path: str, fmt: str = "csv", options: dict | None = None) -> None:
@@ -32,6 +33,19 @@ def clear_partitions(spark: SparkSession, root: str, columns: StructType, partit
         spark.createDataFrame([], columns).write.mode("overwrite").parquet(f"{root}/{partition}")
 
 
+def mark(spark: SparkSession, path: str) -> None:
+    """Record that a step is complete, with one small file that appears at once."""
+    spark.range(1).coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def is_marked(spark: SparkSession, path: str) -> bool:
+    """Whether :func:`mark` has recorded the step."""
+    try:
+        return spark.read.parquet(path).count() > 0
+    except AnalysisException:
+        return False
+
+
 def compact_files(spark: SparkSession, src: str, dst: str, target_bytes: int = 128 * 1024 * 1024,
                   fmt: str = "parquet") -> DataFrame:
     """Rewrite a folder of many small files into ``ceil(bytes / target)`` files in a new folder.
