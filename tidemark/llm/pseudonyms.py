@@ -30,16 +30,16 @@ PATTERNS = {
 }
 # 200 x 365 days from this one on.
 FIRST_DAY = "1900-01-01"
-DATE_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd/MM/yyyy", "MM/dd/yyyy"]
+DATE_FORMATS = ["yyyy-MM-dd", "yyyy/MM/dd", "dd.MM.yyyy", "dd/MM/yyyy"]
 
 
-def _draw(key: str, use: str, number: Column, value: Column, size: Column) -> Column:
+def _draw(key: Column, use: str, number: Column, value: Column, size: Column) -> Column:
     """A keyed number below ``size`` that depends on the round and on one half of the value."""
-    digest = F.sha2(F.concat_ws("|", F.lit(key), F.lit(use), number, value, size), 256)
+    digest = F.sha2(F.concat_ws("|", key, F.lit(use), number, value, size), 256)
     return F.conv(F.substring(digest, 1, 15), 16, 10).cast("long") % size
 
 
-def permute(value: Column, low: Column, high: Column, key: str, use: str) -> Column:
+def permute(value: Column, low: Column, high: Column, key: Column, use: str) -> Column:
     """A keyed permutation of the whole numbers from 0 to ``low * high - 1``."""
     low, high = low.cast("long"), high.cast("long")
     start = F.struct((value % low).alias("a"), F.call_function("div", value, low).alias("b"))
@@ -52,7 +52,7 @@ def permute(value: Column, low: Column, high: Column, key: str, use: str) -> Col
     return F.aggregate(rounds, start, turn, lambda halves: halves["b"] * low + halves["a"])
 
 
-def _permute_digits(digits: Column, key: str, use: str) -> Column:
+def _permute_digits(digits: Column, key: Column, use: str) -> Column:
     """Another string of as many digits, at most 18."""
     size = F.length(digits)
     half = F.floor(size / 2)
@@ -86,10 +86,40 @@ def _luhn(body: Column) -> Column:
     return F.aggregate(F.split(F.reverse(body), ""), start, add, lambda done: ((10 - done["sum"] % 10) % 10).cast("string"))
 
 
-def _pseudonym(found: Column, key: str) -> Column:
+def _other_ssn(digits: Column, key: Column) -> Column:
+    """Another valid social security number: 898 areas (none is 000, 666 or from 900 on), 99 groups and 9,999 serial numbers."""
+    part = lambda begin, size: F.substring(digits, begin, size).cast("long")
+    area = part(1, 3) - F.when(part(1, 3) > 666, 2).otherwise(1)
+    other = permute((area * 99 + part(4, 2) - 1) * 9999 + part(6, 4) - 1, F.lit(898 * 33), F.lit(3 * 9999), key, "ssn")
+    rest = F.call_function("div", other, F.lit(9999).cast("long"))
+    area = F.call_function("div", rest, F.lit(99).cast("long")) + 1
+    pad = lambda n, size: F.lpad(n.cast("string"), size, "0")
+    return F.concat(pad(area + F.when(area >= 666, 1).otherwise(0), 3), pad(rest % 99 + 1, 2), pad(other % 9999 + 1, 4))
+
+
+def _other_month_first_date(found: Column, key: Column) -> Column:
+    """Another date in the form MM/dd/yyyy after the 12th of its month, so that neither can be read with the day first.
+
+    Such dates are counted from 1900 on; each month has 12 days fewer than the calendar.
+    """
+    first = F.lit(FIRST_DAY).cast("date")
+    day = F.try_to_date(found, "MM/dd/yyyy")
+    month = (F.year(day) - 1900) * 12 + F.month(day) - 1
+    place = (F.datediff(day, first) - 12 * (month + 1)).cast("long")
+    other = permute(place, F.lit(200), F.lit(221), key, "month first")
+    # A month has 18.437 such days on average, and is at most one away from where that puts it.
+    near = F.floor(other / 18.437).cast("int")
+    begins = F.transform(F.array(near - 1, near, near + 1), lambda m: F.struct(
+        (F.datediff(F.add_months(first, m), first) - 12 * m).alias("place"), F.add_months(first, m).alias("date")))
+    found_month = F.array_max(F.filter(begins, lambda b: b["place"] <= other))
+    date = F.date_add(found_month["date"], (other - found_month["place"] + 12).cast("int"))
+    return F.when((F.dayofmonth(day) > 12) & place.between(0, 200 * 221 - 1), F.date_format(date, "MM/dd/yyyy"))
+
+
+def _pseudonym(found: Column, key: Column) -> Column:
     """The replacement of one match, or null where the value is not valid."""
     digits = F.regexp_replace(found, "[^0-9]", "")
-    name = F.substring(F.sha2(F.concat_ws("|", F.lit(key), F.lit("email"), F.lower(found)), 256), 1, 16)
+    name = F.substring(F.sha2(F.concat_ws("|", key, F.lit("email"), F.lower(found)), 256), 1, 16)
     octets = F.split(found, r"\.")
     address = permute(F.aggregate(octets, F.lit(0).cast("long"), lambda n, o: n * 256 + o.cast("long")), F.lit(1 << 16), F.lit(1 << 16), key, "ip")
     card = _permute_digits(F.substring(digits, 1, F.length(digits) - 1), key, "card")
@@ -100,12 +130,13 @@ def _pseudonym(found: Column, key: str) -> Column:
         day = F.datediff(F.try_to_date(found, pattern), F.lit(FIRST_DAY).cast("date")).cast("long")
         other = F.date_add(F.lit(FIRST_DAY).cast("date"), permute(day, F.lit(365), F.lit(200), key, "date").cast("int"))
         dates.append(F.when(day.between(0, 365 * 200 - 1), F.date_format(other, pattern)))
+    dates.append(_other_month_first_date(found, key))
     is_kind = {k: found.rlike(f"^(?:{p})$") for k, p in PATTERNS.items()}
     return F.when(is_kind["email"], F.concat(F.lit("user-"), name, F.lit("@example.invalid"))) \
         .when(is_kind["ip"], F.array_join(F.transform(F.array(*[F.lit(s) for s in (24, 16, 8, 0)]), lambda s: F.call_function(
             "shiftright", address, s).bitwiseAND(F.lit(255)).cast("string")), ".")) \
         .when(is_kind["date"], F.coalesce(*dates)) \
-        .when(is_kind["ssn"], _refill(found, _permute_digits(digits, key, "ssn"))) \
+        .when(is_kind["ssn"], _refill(found, _other_ssn(digits, key))) \
         .when(is_kind["phone"], F.concat(country, _refill(phone, _permute_digits(F.regexp_replace(phone, "[^0-9]", ""), key, "phone")))) \
         .when(_valid_card(digits), _refill(found, F.concat(card, _luhn(card))))
 
@@ -114,17 +145,19 @@ def pseudonymise(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and ``n_replaced``, the number of replacements.
 
     E-mail addresses, IPv4 addresses, phone numbers, social security numbers, payment card numbers with a right
-    check digit, and dates from 1900 to 2099 are replaced; numbers and dates stay valid in their own
-    format, and a phone number keeps its country code. Phone numbers are found with a country code in any grouping,
+    check digit, and dates from 1900 to October 2099 are replaced; numbers and dates stay valid in their own
+    format, different ones stay different, and a phone number keeps its country code. Phone numbers are found with a country code in any grouping,
     and without one where they are written like (523) 555-1055 or 523-555-1055. Anything that fails validation stays as it is.
+    The key is read from a table of one row, so it stands in no query plan or event log.
     A null text stays null with 0 replacements. A column named ``n_replaced`` is replaced, all others are kept.
     """
     # Only the last pattern has groups, so its references hold in the alternation too.
     pattern = "|".join(f"(?:{p})" for p in PATTERNS.values())
     found = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                        lambda m: F.struct(m.alias("old"), _pseudonym(m, key).alias("new")))
+                        lambda m: F.struct(m.alias("old"), _pseudonym(m, F.col("_key")).alias("new")))
+    keys = docs.sparkSession.createDataFrame([(key,)], "key STRING")
     kept = [c for c in docs.columns if c not in (text, "n_replaced")]
-    split = docs.select(*[F.col(f"`{c}`") for c in kept], F.col(text).alias("_text"),
+    split = docs.withColumn("_key", keys.scalar()).select(*[F.col(f"`{c}`") for c in kept], F.col(text).alias("_text"),
                         F.when(F.col(text).rlike(pattern), found).alias("_found"))
     pieces = F.zip_with(F.split("_text", pattern, -1), "_found", lambda before, m: F.concat(
         before, F.coalesce(m["new"], m["old"], F.lit(""))))

@@ -10,8 +10,8 @@ from tidemark.session import cut_lineage, scratch_path
 from tidemark.sources.tables import read_table
 
 SOURCE_WEIGHTS = [1.0, 2.0, 3.0]
-# The session setting that holds the secret key of pseudonyms.
-PSEUDONYM_KEY = "spark.tidemark.pseudonym.key"
+# The session setting that holds the key of pseudonyms; Spark hides settings of this name in its logs.
+PSEUDONYM_KEY = "spark.tidemark.pseudonym.secret"
 
 
 def predicted_languages(spark: SparkSession, base: str) -> DataFrame:
@@ -88,9 +88,11 @@ def archive_and_describe(pages: DataFrame) -> DataFrame:
 
 
 def pseudonymised_documents(spark: SparkSession, base: str) -> DataFrame:
-    """Every document with its personal data replaced by keyed pseudonyms of the same format."""
-    docs = read_table(spark, base, "documents").select("doc_id", "text")
-    return pseudonyms.pseudonymise(docs, spark.conf.get(PSEUDONYM_KEY, "for trial runs only"))
+    """Every document with its personal data replaced by pseudonyms of the same format, under the key that the session names."""
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    if not key:
+        raise ValueError(f"set {PSEUDONYM_KEY} to the secret key of the pseudonyms")
+    return pseudonyms.pseudonymise(read_table(spark, base, "documents").select("doc_id", "text"), key)
 
 
 def aligned_tokens(spark: SparkSession, base: str) -> DataFrame:
