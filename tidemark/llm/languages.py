@@ -127,8 +127,11 @@ def fit_languages(docs: DataFrame, max_per_language: int = 1500, rate: float = 2
     docs = docs.where("lang IS NOT NULL").select("doc_id", "text", "lang")
     total, seen = document_frequencies(docs)
     idf = np.log((1 + total) / (1 + seen)) + 1
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    picked = docs.select("doc_id", "lang").withColumn("at", F.row_number().over(order)).where(F.col("at") <= max_per_language)
+    # First within slices of a language, so that no task orders all rows of a frequent one.
+    picked = docs.select("doc_id", "lang").withColumn("slice", F.pmod(F.xxhash64("doc_id"), F.lit(256)))
+    for keys in (["lang", "slice"], ["lang"]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
+        picked = picked.withColumn("at", F.row_number().over(order)).where(F.col("at") <= max_per_language)
     sample = docs.join(F.broadcast(picked.select("doc_id").distinct()), "doc_id", "left_semi")
 
     def features(part: pa.RecordBatch) -> dict:
