@@ -18,8 +18,9 @@ from pyspark.sql import functions as F
 from tidemark.llm.batches import append_columns
 from tidemark.llm.words import NOT_ALPHANUMERIC, byte_table, find_words
 
-# One automaton holds at most this many item characters; more items are scanned in further passes.
-MAX_ITEM_CHARS = 20_000_000
+# One automaton holds about this many item characters; more items are scanned in further passes. A word takes two characters
+# or more, so the words of a group always have a symbol each, and an automaton takes some 200 MB.
+MAX_ITEM_CHARS = 1_500_000
 _SURROGATES = 0xD800, 0x800
 
 
