@@ -7,6 +7,7 @@ or through others, form a region, in which all pairs are compared in double prec
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -51,30 +52,48 @@ def _closest(x: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return 2 * first + (x[row, first] < 0), 2 * second + (x[row, second] < 0), most - away[row, second]
 
 
-def buckets(x: np.ndarray, count: int) -> np.ndarray:
+def _hash(x: np.ndarray, table: int, turns: int) -> list[np.ndarray]:
+    """The bucket of each row in one hash table, and its likeliest neighbouring buckets."""
+    first, second, gap = (np.stack(v, axis=1) for v in zip(*(_closest(_rotate(x, table * turns + k)) for k in range(turns))))
+    order, row, out = np.argsort(gap, axis=1), np.arange(len(x)), []
+    for probe in range(PROBES + 1):
+        vertices = first.copy()
+        if probe:
+            moved = order[:, probe - 1]
+            vertices[row, moved] = second[row, moved]
+        spot = np.full(len(x), table, np.uint64)
+        for k in range(turns):
+            spot = mix((spot << np.uint64(1)) + vertices[:, k].astype(np.uint64) + np.uint64(1))
+        out.append(spot)
+    return out
+
+
+@functools.cache
+def table_count(size: int, turns: int, least: float, recall: float = 0.97) -> int:
+    """Hash tables in which a pair at cosine ``least`` meets at least once with a chance of ``recall``.
+
+    The chance for one table is measured on 4,096 random pairs of that cosine, the same ones in every task.
+    """
+    a, b = np.random.default_rng(0).normal(size=(2, 4096, size))
+    a /= np.linalg.norm(a, axis=1, keepdims=True)
+    b -= (a * b).sum(axis=1, keepdims=True) * a
+    b = least * a + math.sqrt(max(0.0, 1 - least**2)) * b / np.linalg.norm(b, axis=1, keepdims=True)
+    ours, theirs = (np.stack(_hash(v.astype(np.float32), 0, turns), axis=1) for v in (a, b))
+    meet = min((ours[:, :, None] == theirs[:, None, :]).any(axis=(1, 2)).mean(), 0.999)
+    return max(3 * turns, math.ceil(math.log(1 - recall) / math.log(1 - max(meet, 1e-3))))
+
+
+def buckets(x: np.ndarray, count: int, least: float = 0.93) -> np.ndarray:
     """(rows, hashes): the bucket of each unit vector in each hash table, and its likeliest neighbouring buckets.
 
     A bucket is a vertex from each of several rotations; a probe moves the least certain ones to the second
-    closest. The more vectors there are (``count``), the more rotations and tables are used,
-    so that unrelated vectors seldom meet in a corpus of any size.
+    closest. The more vectors there are (``count``), the more rotations are used, so that unrelated vectors seldom meet in
+    a corpus of any size, and as many tables as pairs at cosine ``least`` then need to be found.
     """
     size = 1 << max(1, int(x.shape[1] - 1).bit_length())
     x = np.pad(x, ((0, 0), (0, size - x.shape[1]))).astype(np.float32)
     turns = max(2, math.ceil(math.log(1000 * count + 1) / math.log(2 * size)))
-    out, row = [], np.arange(len(x))
-    for table in range(3 * turns):
-        first, second, gap = (np.stack(v, axis=1) for v in zip(*(_closest(_rotate(x, table * turns + k)) for k in range(turns))))
-        order = np.argsort(gap, axis=1)
-        for probe in range(PROBES + 1):
-            vertices = first.copy()
-            if probe:
-                moved = order[:, probe - 1]
-                vertices[row, moved] = second[row, moved]
-            spot = np.full(len(x), table, np.uint64)
-            for k in range(turns):
-                spot = mix((spot << np.uint64(1)) + vertices[:, k].astype(np.uint64) + np.uint64(1))
-            out.append(spot)
-    return np.stack(out, axis=1)
+    return np.stack([spot for table in range(table_count(size, turns, least)) for spot in _hash(x, table, turns)], axis=1)
 
 
 def _unit_rows(x: np.ndarray) -> np.ndarray:
@@ -145,7 +164,7 @@ def near_vectors(rows: DataFrame, least: float = 0.93, block: int = BLOCK) -> Da
         who, spots = [np.zeros(0, np.int64)], [np.zeros(0, np.uint64)]
         for size in np.unique(width).tolist():
             which = np.flatnonzero(width == size)
-            found = buckets(_unit_rows(vectors.take(pa.array(which)).flatten().to_numpy().reshape(-1, size)), count)
+            found = buckets(_unit_rows(vectors.take(pa.array(which)).flatten().to_numpy().reshape(-1, size)), count, least)
             spots.append(mix(found ^ space[which][:, None]).ravel())
             who.append(np.repeat(keys[which], found.shape[1]))
         return np.concatenate(who), np.concatenate(spots)
