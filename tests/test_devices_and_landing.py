@@ -64,7 +64,7 @@ def test_landing_closes_days_and_survives_restarts(spark, monkeypatch):
             with monkeypatch.context() as stopped, pytest.raises(Exception, match="stopped"):
                 def stop(*_):
                     raise RuntimeError("stopped")
-                stopped.setattr(landing, "_mark_applied", stop)
+                stopped.setattr(landing, "mark_applied", stop)
                 run()
         run()
     day = lambda d: dt.date(2025, 3, d)

@@ -142,16 +142,16 @@ def test_ingest_json_feed_keeps_repeats_and_sets_bad_lines_aside(spark):
         ('{"dt":20250301,"key":"k1","value":"v1"}', "a"), ('{"dt":20250301,"key":"k1","value":"v1"}', "a"),
         ("{'dt':'20250302','key':'k2','value':5,'meaning':'m','extra':{'x':1}}", "b"),
         ('  {"dt":20250303,"key":"k3"}  ', "c"), ('{"key":"no day"}', "d"), ('{"dt":2025', "e"), ("", "f"),
-        ("[1,2]", "g"),
+        ("[1,2]", "g"), ('{"dt":"","key":"k4"}', "h"),
     ], "line string, src string")
     root = scratch_path(spark, "feed_test")
-    out = feeds.ingest_json(spark, lines, f"{root}/t", f"{root}/q")
+    out = feeds.ingest_json(spark, lines, f"{root}/t", f"{root}/q", "first")
     got = sorted(tuple(r) for r in out.collect())
-    assert got == [("20250301", "k1", "v1", None), ("20250301", "k1", "v1", None),
+    assert got == [("", "k4", None, None), ("20250301", "k1", "v1", None), ("20250301", "k1", "v1", None),
                    ("20250302", "k2", "5", "m"), ("20250303", "k3", None, None)]
     assert sorted(r.src for r in spark.read.parquet(f"{root}/q").collect()) == ["d", "e", "f", "g"]
-    again = feeds.ingest_json(spark, lines, f"{root}/t", f"{root}/q").count()
-    assert again == 4
+    again = feeds.ingest_json(spark, lines, f"{root}/t", f"{root}/q", "first").count()
+    assert again == 5
     assert spark.read.parquet(f"{root}/q").count() == 4
 
 

@@ -32,21 +32,18 @@ def register_whole_number(spark: SparkSession) -> None:
     spark.sql(WHOLE_NUMBER_DDL)
 
 
-def _mean_excluding_max(value: pd.Series, flag: pd.Series) -> list:
-    values = value.dropna().astype("int64")
-    n = len(values)
-    mean = float(int(values.sum()) - int(values.max())) / (n - 1) if n >= 2 else None
-    return [mean, float(int(flag.fillna(0).sum()))]
+def _mean_excluding_max(total: pd.Series, top: pd.Series, n: pd.Series) -> float | None:
+    total, top, n = total[n > 0], top[n > 0], int(n.sum())
+    return float(sum(map(int, total)) - int(top.max())) / (n - 1) if n >= 2 else None
 
 
 def register_mean_excluding_max(spark: SparkSession) -> None:
-    """``mean_excluding_max(value, flag)`` as a SQL aggregate returning ``[mean_wo_max, sum(flag)]``.
+    """``mean_excluding_max(total, top, n)`` as a SQL aggregate: merges the sum, maximum and count of parts of a group.
 
-    Python aggregates get no partial aggregation: each group reaches one task
-    whole. For large groups use :func:`tidemark.operators.metrics.mean_excluding_max`,
-    which is built from sum, max and count.
+    Python aggregates get no partial aggregation, so each group reaches one task whole. An inner query that reduces
+    a group to one row a part, such as a day, keeps that small. A part without values has ``n = 0`` and no NULLs.
     """
-    spark.udf.register("mean_excluding_max", pandas_udf(_mean_excluding_max, "array<double>"))
+    spark.udf.register("mean_excluding_max", pandas_udf(_mean_excluding_max, "double"))
 
 
 # Channel is broken out only under a concrete product; browser is free.

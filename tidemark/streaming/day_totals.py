@@ -1,0 +1,86 @@
+"""Totals per day from a stream: rows of single visitors are kept while a day is open, and become totals when it closes.
+
+A day closes once the stream has reached the second day after it. Below the job's folder, ``open`` holds the visitor rows of
+open days, ``closed`` the totals of closed days, and ``late`` counts the records that came for a day already closed. So what is
+kept for single visitors does not grow with the history. Every micro-batch writes partitions of its own and is marked when
+complete: one that is replayed is not counted twice.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tidemark.streaming.batches import is_applied, mark_applied, write_batch_part
+
+# A day closes when the stream reaches this many days after it.
+OPEN_DAYS = 2
+
+
+def empty_day(spark: SparkSession, store: str, day, columns: str) -> None:
+    """Replace the rows that a store partitioned by day and batch holds of ``day`` by none."""
+    spark.createDataFrame([], f"{columns}, batch_id BIGINT").write.mode("overwrite") \
+        .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(f"{store}/day={day}")
+
+
+@dataclass(frozen=True)
+class DayTotals:
+    """``columns`` are those of a visitor row beside its ``day``, ``total_columns`` those of a total, both as DDL.
+
+    A visitor row has a ``pv``, its number of records. ``total`` turns visitor rows of any number of batches into totals per day.
+    """
+
+    root: str
+    columns: str
+    total_columns: str
+    total: Callable[[DataFrame], DataFrame]
+
+    def _schema(self, store: str) -> str:
+        columns = {"open": self.columns, "closed": self.total_columns, "late": "pv BIGINT"}[store]
+        return f"{columns}, day DATE, batch_id BIGINT"
+
+    def read(self, spark: SparkSession, store: str) -> DataFrame:
+        return spark.read.schema(self._schema(store)).parquet(f"{self.root}/{store}")
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the stores, so that they can be read before the first record; existing ones stay as they are."""
+        for store in ("open", "closed", "late"):
+            keys = ["day", "batch_id"] if store == "open" else ["batch_id"]
+            spark.createDataFrame([], self._schema(store)).write.mode("append").partitionBy(*keys).parquet(f"{self.root}/{store}")
+
+    def add(self, rows: DataFrame, batch_id: int) -> None:
+        """Take in a micro-batch of visitor rows, whose column ``seen`` is the day that the stream had reached."""
+        spark = rows.sparkSession
+        if is_applied(spark, self.root, batch_id):
+            return
+        self._empty_closed_days(spark, batch_id)
+        rows = rows.persist()
+        held = self.read(spark, "open").where(F.col("batch_id") < batch_id).drop("batch_id")
+        closed = F.broadcast(self.read(spark, "closed").where(F.col("batch_id") < batch_id).select("day").distinct())
+        now = rows.agg(F.max("seen")).first()[0]
+        ended = F.coalesce(F.date_add("day", OPEN_DAYS) <= F.lit(now), F.lit(False))
+
+        fresh = rows.drop("seen").join(closed, "day", "left_anti")
+        late = rows.join(closed, "day", "left_semi").groupBy("day").agg(F.sum("pv").alias("pv"))
+        write_batch_part(late, f"{self.root}/late", batch_id)
+        write_batch_part(self.total(held.unionByName(fresh).where(ended)), f"{self.root}/closed", batch_id)
+        fresh.where(~ended).withColumn("batch_id", F.lit(batch_id)).hint("rebalance", "day").write.mode("overwrite") \
+            .option("partitionOverwriteMode", "dynamic").partitionBy("day", "batch_id").parquet(f"{self.root}/open")
+        mark_applied(spark, self.root, batch_id)
+        self._empty_closed_days(spark, batch_id + 1)
+        rows.unpersist()
+
+    def _empty_closed_days(self, spark: SparkSession, before: int) -> None:
+        """Empty the visitor rows of the days that batches below ``before`` have closed."""
+        closed = self.read(spark, "closed").where(F.col("batch_id") < before).select("day")
+        for row in self.read(spark, "open").select("day").distinct().join(closed, "day", "left_semi").collect():
+            empty_day(spark, f"{self.root}/open", row["day"], self.columns)
+
+    def result(self, spark: SparkSession) -> DataFrame:
+        """Totals of all days, closed or open."""
+        closed = self.read(spark, "closed").drop("batch_id")
+        still_open = self.read(spark, "open").drop("batch_id").join(F.broadcast(closed.select("day").distinct()), "day", "left_anti")
+        return closed.unionByName(self.total(still_open))

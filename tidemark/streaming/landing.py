@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tidemark.streaming import tracking
-from tidemark.streaming.jobs import AVAILABLE_NOW, _applied, _mark_applied, write_batch_part
+from tidemark.streaming.batches import is_applied, mark_applied, write_batch_part
+from tidemark.streaming.day_totals import empty_day
+from tidemark.streaming.jobs import AVAILABLE_NOW
 
 # From the start of a day to the moment at which it closes.
 OPEN_FOR = dt.timedelta(days=2)
@@ -55,8 +57,7 @@ def _empty_closed_days(spark: SparkSession, root: str, before: int) -> None:
     """Empty the state of the days that batches below ``before`` have closed."""
     closed = read_store(spark, root, "closed").where(F.col("batch_id") < before).select("day")
     for row in read_store(spark, root, "open").select("day").distinct().join(closed, "day", "left_semi").collect():
-        spark.createDataFrame([], "line_key STRING, cookie STRING, batch_id BIGINT").write.mode("overwrite") \
-            .option("partitionOverwriteMode", "static").partitionBy("batch_id").parquet(f"{root}/open/day={row['day']}")
+        empty_day(spark, f"{root}/open", row["day"], "line_key STRING, cookie STRING")
 
 
 def start_landing(messages: DataFrame, root: str, checkpoint: str, trigger: dict = AVAILABLE_NOW) -> StreamingQuery:
@@ -71,7 +72,7 @@ def start_landing(messages: DataFrame, root: str, checkpoint: str, trigger: dict
         spark.createDataFrame([], schema).write.mode("append").partitionBy(*_partitions(store)).parquet(f"{root}/{store}")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if _applied(spark, root, batch_id):
+        if is_applied(spark, root, batch_id):
             return
         _empty_closed_days(spark, root, batch_id)
         closed = read_store(spark, root, "closed").where(F.col("batch_id") < batch_id).select("day", F.lit(True).alias("closed"))
@@ -98,7 +99,7 @@ def start_landing(messages: DataFrame, root: str, checkpoint: str, trigger: dict
         now = batch.agg(F.max("ts")).select(F.col("max(ts)").alias("now"))
         ended = read_store(spark, root, "open").select("day").distinct().join(F.broadcast(now), _closes() <= F.col("now")).select("day")
         _write(_open_visitors(spark, root).join(ended, "day", "left_semi"), root, "closed", batch_id)
-        _mark_applied(spark, root, batch_id)
+        mark_applied(spark, root, batch_id)
         _empty_closed_days(spark, root, batch_id + 1)
         for held_rows in (fresh, totals, records):
             held_rows.unpersist()
