@@ -6,6 +6,7 @@ import pytest
 
 from tests.oracle import assert_matches, duck_connect
 from tidemark.plans import activity as A
+from tidemark.session import scratch_path
 
 CASES = [
     (A.daily_retention_report, A.DAILY_RETENTION_SQL),
@@ -39,3 +40,13 @@ def test_ordered_report_comes_out_in_order(spark, data_dir):
     assert [r["pos"] for r in rows] == list(range(1, len(rows) + 1))
     events = [r["events"] for r in rows]
     assert events == sorted(events, reverse=True)
+
+
+def test_engagement_counts_those_who_return_for_another_action(spark):
+    # Made-up log rows: d1 clicks on the first day and only views on the second.
+    schema = "dt int, imei string, actiontype string, p4 string"
+    base = scratch_path(spark, "engagement")
+    spark.createDataFrame([(20250301, "d1", "click", None), (20250302, "d1", "view", None)], schema).write.parquet(f"{base}/app_logs.parquet")
+    rows = A.engagement_report(spark, base).collect()
+    got = sorted((r.day.day, r.action, r.participants, r.retained, r.retention_rate) for r in rows)
+    assert got == [(1, "click", 1, 0, None), (2, "click", 0, 1, 1.0), (2, "view", 1, 0, None)]

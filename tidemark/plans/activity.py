@@ -283,12 +283,11 @@ def classify_rows(logs: DataFrame) -> DataFrame:
 
 
 def split_valid_logs(spark: SparkSession, base: str, out_path: str | None = None) -> DataFrame:
-    """Write usable rows and dirty rows (with a reason) to separate outputs and return both."""
+    """Write usable rows and dirty rows (with a reason) to the outputs ``valid=true`` and ``valid=false``, and return both."""
     out_path = out_path or scratch_path(spark, "split_logs")
     classified = classify_rows(app_logs(spark, base))
-    classified.where("valid").write.mode("overwrite").parquet(f"{out_path}/valid")
-    classified.where("NOT valid").write.mode("overwrite").parquet(f"{out_path}/dirty")
-    return spark.read.parquet(f"{out_path}/valid").unionByName(spark.read.parquet(f"{out_path}/dirty"))
+    classified.write.mode("overwrite").partitionBy("valid").parquet(out_path)
+    return spark.read.schema(classified.schema).parquet(out_path).select(*classified.columns)
 
 
 SPLIT_VALID_LOGS_SQL = """
@@ -363,7 +362,8 @@ def engagement_report(spark: SparkSession, base: str, threshold: int = ENGAGEMEN
     * participants: distinct devices with the action that day; participation_rate = participants / devices
       active that day with any action.
     * completed / completion_rate: participants who also paid that day.
-    * retained / retention_rate: the previous day's participants in the action active again (any action) today.
+    * retained / retention_rate: the previous day's participants in the action active again (any action) today. An action
+      that only the previous day had gets a row with 0 participants, if any device is active today.
     * threshold_users: participants with at least ``threshold`` rows of the action that day.
     * amount_total: pay amounts (``p4`` read as a number) of the action's rows.
 
@@ -393,7 +393,8 @@ def engagement_report(spark: SparkSession, base: str, threshold: int = ENGAGEMEN
     previous = by_action.select(F.date_add("day", 1).alias("day"), "action",
                                 F.col("participants").alias("_prev_participants"),
                                 F.col("_returned_next").alias("retained"))
-    out = by_action.join(active, "day").join(previous, ["day", "action"], "left")
+    out = by_action.join(previous, ["day", "action"], "full").join(active, "day") \
+        .fillna(0, ["participants", "completed", "threshold_users"])
 
     def rate(num, den):
         return F.when(F.col(den) > 0, F.col(num) / F.col(den))
@@ -422,10 +423,12 @@ ba AS (SELECT day, action, count(*) AS participants, count(*) FILTER (WHERE paid
               count(*) FILTER (WHERE n >= 3) AS threshold_users, sum(amount) AS amount_total,
               count(*) FILTER (WHERE returned) AS returned_next
        FROM f GROUP BY day, action)
-SELECT b.day, b.action, b.participants, a.active_devices, b.participants / a.active_devices AS participation_rate,
-       b.completed, b.completed / b.participants AS completion_rate,
+SELECT day, action, COALESCE(b.participants, 0) AS participants, a.active_devices,
+       COALESCE(b.participants, 0) / a.active_devices AS participation_rate,
+       COALESCE(b.completed, 0) AS completed, b.completed / b.participants AS completion_rate,
        COALESCE(p.returned_next, 0) AS retained,
        CASE WHEN p.participants > 0 THEN p.returned_next / p.participants END AS retention_rate,
-       b.threshold_users, b.amount_total
-FROM ba b JOIN active a ON a.day = b.day LEFT JOIN ba p ON p.action = b.action AND p.day = b.day - 1
+       COALESCE(b.threshold_users, 0) AS threshold_users, b.amount_total
+FROM ba b FULL JOIN (SELECT day + 1 AS day, action, participants, returned_next FROM ba) p USING (day, action)
+JOIN active a USING (day)
 """
