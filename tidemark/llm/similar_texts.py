@@ -22,13 +22,15 @@ from pyspark.sql import functions as F
 
 from tidemark.llm.batches import append_columns, emit_rows, runs
 from tidemark.llm.components import connected
-from tidemark.llm.sketches import bit_filter, may_contain, repeated_hashes
+from tidemark.llm.sketches import bit_filter, frequent_form, may_contain, repeated_hashes
 from tidemark.llm.words import SPACES, byte_table, find_words, mix, shingle_sets, window_hashes
 from tidemark.session import cut_lineage
 
 # Shingles of all members of a region that one task compares: 8 MB of hashes.
 REGION_SHINGLES = 1_000_000
 MAX_DEPTH = 2
+# Shingles that occur so often, as in licences and other set phrases, are the last by which texts are brought together.
+FREQUENT = 32
 
 
 def _sets(part: pa.RecordBatch, length: int):
@@ -36,22 +38,28 @@ def _sets(part: pa.RecordBatch, length: int):
 
 
 def repeated_shingles(docs: DataFrame, length: int) -> np.ndarray:
-    """A filter of the shingles that occur more than once, exact copies of a text aside."""
+    """A filter of the shingles that occur more than once, and of the frequent ones, exact copies of a text aside.
+
+    It has about a bit for each word up to 2^29, as more and more shingles repeat in a larger corpus.
+    """
+    count, size = docs.agg(F.count("*"), F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()
     copies = docs.select("doc_id", F.xxhash64("text").alias("t")).withColumn("k", F.xxhash64("doc_id"))
     copies = copies.join(copies.groupBy("t").agg(F.min("k").alias("first"), F.count("*").alias("n")).where("n > 1"), "t") \
         .where("k <> first").select("k")
-    further = docs.sparkSession.sparkContext.broadcast(bit_filter(copies, F.col("k"), min(max(16, (16 * docs.count()).bit_length()), 27)))
+    further = docs.sparkSession.sparkContext.broadcast(bit_filter(copies, F.col("k"), min(max(16, (16 * count).bit_length()), 27)))
 
     def hashes(part: pa.RecordBatch) -> np.ndarray:
         once = ~may_contain(further.value, part.column("k").to_numpy().view(np.uint64))
         texts = part.column("text").filter(pa.array(once))
         return window_hashes(find_words(texts, byte_table(SPACES, lower=True)).hashes, length)
 
-    return bit_filter(repeated_hashes(docs.select("text", F.xxhash64("doc_id").alias("k")), hashes), F.col("hash"))
+    blocks = 1 << min(max(8, (size >> 22).bit_length()), 16)
+    found = repeated_hashes(docs.select("text", F.xxhash64("doc_id").alias("k")), hashes, blocks, frequent=FREQUENT)
+    return bit_filter(found, F.col("hash"), min(max(16, size.bit_length() - 3), 29))
 
 
 def _ranked(shingles: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, int]:
-    """Shingles as keys that sort those of a single text first, and the set's id.
+    """Shingles as keys that sort those of a single text first and frequent ones last, and the set's id.
 
     The id starts with the share of repeated shingles, so the largest id of a group is its pivot.
     """
@@ -59,7 +67,8 @@ def _ranked(shingles: np.ndarray, repeated: np.ndarray) -> tuple[np.ndarray, int
     with np.errstate(over="ignore"):
         body = mix(np.array([np.sum(mix(shingles)), np.bitwise_xor.reduce(shingles)], np.uint64))
         body = int(mix(body[:1] + body[1:] * np.uint64(3))[0]) >> 8
-    return common << np.uint64(56) | shingles >> np.uint64(8), int(127 * common.mean()) << 56 | body
+    level = common + common * may_contain(repeated, frequent_form(shingles))
+    return level << np.uint64(56) | shingles >> np.uint64(8), int(127 * common.mean()) << 56 | body
 
 
 def _prefix_rows(docs: DataFrame, repeated, length: int, percent: int, only=None) -> DataFrame:

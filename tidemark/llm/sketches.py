@@ -10,18 +10,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm.batches import runs, slices
+from tidemark.llm.words import mix
 from tidemark.session import cut_lineage
 
 
 def bit_filter(df: DataFrame, key: Column, bits: int = 27) -> np.ndarray:
-    """A set of evenly spread hashes as ``2**bits`` bits: no member is missed, a few others pass too.
+    """A set of evenly spread hashes as ``2**bits`` bits (29 at most): no member is missed, a few others pass too.
 
-    Each hash sets two bits, placed by its lowest 40 bits. Tasks OR their bits before the shuffle; the driver gets at most ``2**bits / 64`` words.
+    Of each hash's lowest 40 bits the highest choose a word, and the lowest two bits in it. Tasks OR their words before
+    the shuffle; the driver gets at most ``2**bits / 64`` words.
     """
-    places = F.array(*[F.shiftright(key, n).bitwiseAND(F.lit((1 << bits) - 1)) for n in (0, 40 - 27)])
-    place = F.col("place")
-    words = df.select(F.explode(places).alias("place")).select(F.shiftright(place, 6).alias("word"), F.expr("1L").alias("one"), (place % 64).cast("int").alias("bit")) \
-        .groupBy("word").agg(F.bit_or(F.call_function("shiftleft", F.col("one"), F.col("bit"))).alias("bits")).toArrow()
+    one = F.expr("1L")
+    bit = lambda n: F.call_function("shiftleft", one, (F.shiftright(key, n).bitwiseAND(F.lit(63))).cast("int"))
+    words = df.select(F.shiftright(key, 46 - bits).bitwiseAND(F.lit((1 << (bits - 6)) - 1)).alias("word"), bit(0).bitwiseOR(bit(6)).alias("bits")) \
+        .groupBy("word").agg(F.bit_or("bits").alias("bits")).toArrow()
     out = np.zeros(1 << (bits - 6), np.uint64)
     out[words.column("word").to_numpy()] = words.column("bits").to_numpy().astype(np.int64).view(np.uint64)
     return out
@@ -29,11 +31,14 @@ def bit_filter(df: DataFrame, key: Column, bits: int = 27) -> np.ndarray:
 
 def may_contain(words: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each 64-bit hash may be in a :func:`bit_filter`."""
-    found = np.ones(len(hashes), bool)
-    for shift in (0, 40 - 27):
-        place = (hashes >> np.uint64(shift)) & np.uint64(64 * len(words) - 1)
-        found &= (words[place >> np.uint64(6)] >> (place & np.uint64(63))) & np.uint64(1) != 0
-    return found
+    one, low = np.uint64(1), np.uint64(63)
+    bits = one << (hashes & low) | one << (hashes >> np.uint64(6) & low)
+    return words[hashes >> np.uint64(41 - len(words).bit_length()) & np.uint64(len(words) - 1)] & bits == bits
+
+
+def frequent_form(hashes: np.ndarray) -> np.ndarray:
+    """The hashes under which :func:`repeated_hashes` marks those that are frequent."""
+    return mix(hashes & np.uint64((1 << 40) - 1)) & np.uint64((1 << 40) - 1)
 
 
 def rows_by_filter(df: DataFrame, key: str, words: np.ndarray, inside: bool) -> DataFrame:
@@ -61,17 +66,18 @@ def without_ids(docs: DataFrame, ids: DataFrame) -> DataFrame:
 
 
 def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray], blocks: int = 256,
-                    flush: int = 1_000_000) -> DataFrame:
+                    flush: int = 1_000_000, frequent: int | None = None) -> DataFrame:
     """``hash``: the evenly spread hashes that occur more than once in ``df``, by their lowest 40 bits.
 
     Tasks send sorted lists of 3 bytes a distinct hash for each block of the hash space, and one task finds the
     repeats of a block. It holds about one ``blocks``-th of all hashes, so ``blocks`` (a power of two up to
-    65,536) should grow with the corpus.
+    65,536) should grow with the corpus. Hashes that occur ``frequent`` times or more are also there in
+    their :func:`frequent_form`, so that one filter tells both.
     """
     def pack(held: list[np.ndarray]):
         values, counts = np.unique(np.concatenate(held), return_counts=True)
-        # A repeat inside the task is sent twice, so that the block's task sees it.
-        values = np.repeat(values, np.minimum(counts, 2))
+        # A repeat inside the task is sent as often as it matters, so that the block's task sees it.
+        values = np.repeat(values, np.minimum(counts, frequent or 2))
         low = values.astype("<u4").view(np.uint8).reshape(-1, 4)[:, :3]
         top = (values >> np.uint64(24)).astype(np.int64)
         sizes = np.bincount(top, minlength=1 << 16).reshape(blocks, -1)
@@ -101,6 +107,10 @@ def repeated_hashes(df: DataFrame, hashes: Callable[[pa.RecordBatch], np.ndarray
                 found.append(top << 24 | body[:, 2] << 16 | body[:, 1] << 8 | body[:, 0])
             found = np.sort(np.concatenate(found))
             yield pa.RecordBatch.from_pydict({"hash": np.unique(found[1:][found[1:] == found[:-1]])})
+            if frequent:
+                last = found[frequent - 1:]
+                often = np.unique(last[last == found[:len(last)]])
+                yield pa.RecordBatch.from_pydict({"hash": frequent_form(often.view(np.uint64)).view(np.int64)})
 
     return df.mapInArrow(send, "block INT, sizes BINARY, low BINARY").repartition("block") \
         .sortWithinPartitions("block").mapInArrow(find, "hash BIGINT")
