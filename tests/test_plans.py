@@ -84,3 +84,19 @@ def test_bucketed_table_has_one_file_per_bucket(spark):
     name = fresh_name("bucketed")
     saved = tables.save_bucketed(spark.range(0, 5000, 1, 12), name, 8, ["id"], scratch_path(spark, name))
     assert saved.count() == 5000 and len(saved.inputFiles()) == 8
+
+
+def test_large_bucket_is_written_by_several_tasks(spark):
+    """One device has every row; its bucket must not be the work of a single task."""
+    from tidemark.session import fresh_name, scratch_path
+    from tidemark.warehouse import tables
+    name, size = fresh_name("bucketed"), "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    rows, before = spark.range(0, 200_000, 1, 8).selectExpr("1 AS device", "id", "uuid() AS text"), spark.conf.get(size)
+    spark.conf.set(size, "1m")
+    try:
+        saved = tables.save_bucketed(rows, name, 4, ["device"], scratch_path(spark, name), sort_by=["id"])
+    finally:
+        spark.conf.set(size, before)
+    files = saved.inputFiles()
+    assert len(files) > 1 and len({f.split("_")[-1] for f in files}) == 1
+    assert saved.count() == 200_000
