@@ -3,9 +3,13 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.oracle import assert_matches, duck_connect
 from tidemark.plans import streams as R
+from tidemark.session import scratch_path
+from tidemark.sources.tables import APP_LOG_SCHEMA
+from tidemark.streaming import tracking
 
 CASES = [
     (R.bucket_visitor_sets, R.BUCKET_VISITOR_SETS_SQL),
@@ -22,3 +26,21 @@ CASES = [
 def test_matches_sql(spark, data_dir, sf, job, sql):
     base = os.path.join(data_dir, sf)
     assert_matches(job(spark, base), duck_connect(base), sql)
+
+
+def _several_files(spark, table: str, schema, *columns: str) -> str:
+    """A folder with one table of 30 made-up rows in three files."""
+    rows, base = spark.range(30).selectExpr(*columns), scratch_path(spark, "several_files")
+    rows.select(*[(F.col(f.name) if f.name in rows.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in schema]) \
+        .repartition(3).write.parquet(f"{base}/{table}.parquet")
+    return base
+
+
+def _messages_in_several_files(spark) -> str:
+    value = """'{"time":"2025-03-15 10:00:00","cookieID":"c' || id || '","trackUrl":{"userId":"u","page":"p"}}'"""
+    return _several_files(spark, "track_messages", tracking.MESSAGE_SCHEMA, "id AS msg_offset", "if(id % 2 = 0, 'track_app', 'track_web') AS topic",
+                          f"{value} AS value", "TIMESTAMP'2025-03-15 10:00:00' AS ts")
+
+
+def test_daily_visitors_of_a_table_of_several_files(spark):
+    assert [r["uv"] for r in R.stream_daily_uv(spark, _messages_in_several_files(spark)).collect()] == [30]

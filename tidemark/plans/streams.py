@@ -15,8 +15,8 @@ from tidemark.sources.tables import APP_LOG_SCHEMA, read_table
 from tidemark.streaming import jobs, landing, tracking
 
 
-def _messages(spark: SparkSession, base: str, **kw) -> DataFrame:
-    return jobs.read_file_stream(spark, base, tracking.MESSAGE_SCHEMA, glob="track_messages.parquet", **kw)
+def _messages(spark: SparkSession, base: str) -> DataFrame:
+    return jobs.read_table_stream(spark, base, "track_messages", tracking.MESSAGE_SCHEMA)
 
 
 def _run_twice(start) -> None:
