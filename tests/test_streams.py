@@ -44,3 +44,9 @@ def _messages_in_several_files(spark) -> str:
 
 def test_daily_visitors_of_a_table_of_several_files(spark):
     assert [r["uv"] for r in R.stream_daily_uv(spark, _messages_in_several_files(spark)).collect()] == [30]
+
+
+def test_dimension_metrics_of_a_table_of_several_files(spark):
+    base = _several_files(spark, "app_logs", APP_LOG_SCHEMA, "20250315 AS dt", "string(id) AS imei")
+    total = R.stream_dimension_metrics(spark, base).where("grouping_id = 7").first()
+    assert (total["pv"], total["dayuv"]) == (30, 30)

@@ -91,7 +91,7 @@ def stream_dimension_metrics(spark: SparkSession, base: str) -> DataFrame:
     root = scratch_path(spark, "dimension_metrics")
 
     def start():
-        logs = jobs.read_file_stream(spark, base, APP_LOG_SCHEMA, glob="app_logs.parquet")
+        logs = jobs.read_table_stream(spark, base, "app_logs", APP_LOG_SCHEMA)
         return jobs.start_dimension_metrics(logs, f"{root}/sink", f"{root}/checkpoint")
 
     _run_twice(start)
