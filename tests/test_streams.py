@@ -50,3 +50,8 @@ def test_dimension_metrics_of_a_table_of_several_files(spark):
     base = _several_files(spark, "app_logs", APP_LOG_SCHEMA, "20250315 AS dt", "string(id) AS imei")
     total = R.stream_dimension_metrics(spark, base).where("grouping_id = 7").first()
     assert (total["pv"], total["dayuv"]) == (30, 30)
+
+
+def test_page_views_of_a_table_of_several_files(spark):
+    rows = R.stream_pv_uv(spark, _messages_in_several_files(spark)).collect()
+    assert [(r["user_id"], r["pv"], r["uv"], r["dayuv"]) for r in rows] == [("u", 30, 30, 30)]
