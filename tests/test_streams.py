@@ -55,3 +55,8 @@ def test_dimension_metrics_of_a_table_of_several_files(spark):
 def test_page_views_of_a_table_of_several_files(spark):
     rows = R.stream_pv_uv(spark, _messages_in_several_files(spark)).collect()
     assert [(r["user_id"], r["pv"], r["uv"], r["dayuv"]) for r in rows] == [("u", 30, 30, 30)]
+
+
+def test_topics_of_a_table_of_several_files(spark):
+    counts = R.stream_topic_union(spark, _messages_in_several_files(spark)).collect()
+    assert {r["topic"]: r["messages"] for r in counts} == {"track_app": 15, "track_web": 15}
