@@ -60,3 +60,10 @@ def test_page_views_of_a_table_of_several_files(spark):
 def test_topics_of_a_table_of_several_files(spark):
     counts = R.stream_topic_union(spark, _messages_in_several_files(spark)).collect()
     assert {r["topic"]: r["messages"] for r in counts} == {"track_app": 15, "track_web": 15}
+
+
+def test_topics_without_messages_have_no_counts(spark):
+    base = scratch_path(spark, "no_messages")
+    spark.createDataFrame([], tracking.MESSAGE_SCHEMA).write.parquet(f"{base}/track_messages.parquet")
+    counts = R.stream_topic_union(spark, base)
+    assert (counts.columns, counts.collect()) == (["topic", "day", "messages", "bytes"], [])
